@@ -379,3 +379,13 @@ def title_term_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10 most frequent title words per category, ties kept."""
     return reports.title_term_frequency(read_table(spark, base_dir, "raw_postings"))
 
+
+
+# Clusters -----------------------------------------------------------------
+
+
+def repost_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adverts re-posted under new ids, grouped transitively by shared links or content."""
+    from vacancy_analytics.operators.clusters import repost_clusters as clusters
+
+    return clusters(read_table(spark, base_dir, "raw_postings"))
