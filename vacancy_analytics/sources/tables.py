@@ -28,10 +28,9 @@ def read_raw_postings(spark: SparkSession, path: str) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that Spark uses for it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    from vacancy_analytics.sources.files import exists
+
+    return exists(spark, path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
