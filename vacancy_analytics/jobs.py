@@ -389,3 +389,10 @@ def repost_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     from vacancy_analytics.operators.clusters import repost_clusters as clusters
 
     return clusters(read_table(spark, base_dir, "raw_postings"))
+
+
+def dim_company_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated versions of each employer's representative name across load days."""
+    from vacancy_analytics.operators.history import company_history
+
+    return company_history(read_table(spark, base_dir, "raw_postings"))
