@@ -157,7 +157,11 @@ def disclosure_by_category_rows(categories: DataFrame, fct: DataFrame) -> DataFr
     first, so only one small row per category crosses the shuffle instead of
     the whole fact table.
     """
-    per_key = disclosure_counts(fct, ["category_key"])
+    return disclosure_from_counts(categories, disclosure_counts(fct, ["category_key"]))
+
+
+def disclosure_from_counts(categories: DataFrame, per_key: DataFrame) -> DataFrame:
+    """The flagship arithmetic from per-key counts (category_key, n, m, d)."""
     joined = categories.join(per_key, "category_key", "left")
     return joined.groupBy("category_key", "category_label").agg(
         F.sum(F.coalesce(F.col("n"), F.lit(1))).cast("long").alias("postings"),
