@@ -396,3 +396,20 @@ def dim_company_history(spark: SparkSession, base_dir: str) -> DataFrame:
     from vacancy_analytics.operators.history import company_history
 
     return company_history(read_table(spark, base_dir, "raw_postings"))
+
+
+# Learning -----------------------------------------------------------------
+
+
+def salary_estimator(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every posting with an estimated yearly salary midpoint, filling missing salaries."""
+    from vacancy_analytics.operators.learning import salary_estimator as estimate
+
+    return estimate(_w(spark, base_dir).stg_postings)
+
+
+def title_category_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted category of every posting from its title and description."""
+    from vacancy_analytics.operators.learning import title_category_classifier as classify
+
+    return classify(read_table(spark, base_dir, "raw_postings"))
