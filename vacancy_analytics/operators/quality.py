@@ -1,10 +1,10 @@
 """Data-quality checks: each check counts the violations of one assertion.
 
 A check returns one row ``(relation, check_kind, column_name, failures,
-passed)``.  Row-level checks of one relation (not-null, range, expression)
-are evaluated together in one aggregation over one scan; set-level checks
-(unique, accepted values, relationships, country mapping) are one
-aggregation or anti-join each.  All checks of a report are unioned into one
+passed)``.  Checks of one relation that a single aggregation can answer
+(not-null, range, expression, accepted values) are evaluated together in one
+aggregation over one scan; uniqueness, relationships and the country
+mapping are one aggregation or anti-join each.  All checks of a report are unioned into one
 DataFrame, so one action evaluates the lot.
 
 Failure counts follow one rule: violating rows for not-null, range and
@@ -99,7 +99,16 @@ def _row_violation(check: Check) -> Column:
     return scope & bad
 
 
-ROW_LEVEL = {"not_null", "expression", "accepted_range"}
+ROW_LEVEL = {"not_null", "expression", "accepted_range", "accepted_values"}
+
+
+def _aggregate(check: Check, df: DataFrame) -> Column:
+    """The failure count of a check that one aggregation over its relation can compute."""
+    if check.kind == "accepted_values":
+        c = F.col(check.column)
+        allowed = [F.lit(v).cast(df.schema[check.column].dataType) for v in check.values]
+        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(*allowed), c))
+    return F.count_if(_row_violation(check))
 
 
 def _result(df: DataFrame, check: Check) -> DataFrame:
@@ -155,7 +164,7 @@ def evaluate(checks: list[Check], relations: dict[str, DataFrame]) -> DataFrame:
     ordered: dict[int, DataFrame] = {}
     for rel, items in by_relation.items():
         df = relations[rel]
-        counts = df.agg(*[F.count_if(_row_violation(c)).alias(f"f{i}") for i, c in items])
+        counts = df.agg(*[_aggregate(c, df).alias(f"f{i}") for i, c in items])
         rows = F.explode(
             F.array(
                 *[
