@@ -607,3 +607,128 @@ def title_term_frequency(raw: DataFrame, k: int = 10) -> DataFrame:
         "category_key", "term", F.col("rank").cast("int").alias("rank"), "rows"
     )
 
+
+
+# Reference statements of some reports in DuckDB SQL over the input tables
+# (registered as views under their names).  DuckDB's trim() strips the same
+# space characters as clean().
+_FACTS_SQL = """
+    select nullif(trim(category_tag), '') as category_key,
+           coalesce(lower(nullif(trim(company), '')), '__UNKNOWN__') as company_key,
+           salary_min, salary_max, (salary_min + salary_max) / 2.0 as salary_mid,
+           case nullif(trim(salary_is_predicted), '') when '1' then true when '0' then false end
+               as is_salary_predicted
+    from raw_postings
+"""
+
+CATEGORY_MISMATCH_SQL = """
+select json_extract_string(search_params, '$.category') as requested_category,
+       nullif(trim(category_tag), '') as category_tag,
+       count(*)::bigint as postings
+from raw_postings
+where nullif(trim(category_tag), '') is null
+   or json_extract_string(search_params, '$.category') is distinct from nullif(trim(category_tag), '')
+group by 1, 2
+"""
+
+SALARY_OUTLIERS_SQL = """
+select job_id, reasons from (
+    select job_id,
+           list_filter([
+               case when salary_min is not null and salary_max is not null and salary_max < salary_min
+                    then 'inverted' end,
+               case when salary_min < 1000 or salary_max < 1000 then 'below_1000' end,
+               case when salary_min > 500000 or salary_max > 500000 then 'above_500000' end
+           ], lambda x: x is not null) as reasons
+    from raw_postings
+) where len(reasons) > 0
+"""
+
+DISCLOSURE_OVERALL_SQL = f"""
+with facts as ({_FACTS_SQL})
+select count(*)::bigint as postings,
+       count(*) filter (where not is_salary_predicted)::bigint as disclosed,
+       count(*) filter (where is_salary_predicted)::bigint as predicted,
+       count(*) filter (where is_salary_predicted is null)::bigint as unknown_flag,
+       (count(*) filter (where not is_salary_predicted))::double
+           / nullif(count(is_salary_predicted), 0) as disclosed_share,
+       (count(*) filter (where is_salary_predicted))::double
+           / nullif(count(is_salary_predicted), 0) as predicted_share
+from facts
+"""
+
+STAGED_DUPLICATE_IDS_SQL = """
+select nullif(trim(job_id), '') as job_id, count(*)::bigint as n_records
+from raw_postings
+where nullif(trim(job_id), '') is not null
+group by 1
+having count(*) >= 2
+"""
+
+SALARY_BOUNDS_MIX_SQL = """
+select nullif(trim(category_tag), '') as category_key,
+       count(*)::bigint as postings,
+       count(*) filter (where salary_min is not null and salary_max is not null)::bigint as both,
+       count(*) filter (where salary_min is not null and salary_max is null)::bigint as min_only,
+       count(*) filter (where salary_min is null and salary_max is not null)::bigint as max_only,
+       count(*) filter (where salary_min is null and salary_max is null)::bigint as none
+from raw_postings
+group by 1
+"""
+
+DISTINCT_COMPANIES_SQL = f"""
+with facts as ({_FACTS_SQL})
+select category_key,
+       count(distinct case when company_key <> '__UNKNOWN__' then company_key end)::bigint as companies
+from facts
+group by 1
+"""
+
+COMPANY_CONCENTRATION_SQL = f"""
+with facts as ({_FACTS_SQL}),
+per_company as (
+    select category_key, company_key, count(*) as c
+    from facts where company_key <> '__UNKNOWN__'
+    group by 1, 2
+)
+select category_key,
+       sum(c)::bigint as postings,
+       count(*)::bigint as companies,
+       max(c)::double / sum(c) as top_share,
+       sum(c * c)::double / (sum(c)::double * sum(c)) as hhi
+from per_company
+group by 1
+"""
+
+SALARY_HISTOGRAM_SQL = f"""
+with facts as ({_FACTS_SQL})
+select category_key, (floor(salary_mid / 5000) * 5000)::double as band_start, count(*)::bigint as postings
+from facts
+where salary_mid is not null
+group by 1, 2
+"""
+
+GEO_GRID_SQL = f"""
+select (floor(latitude / 0.5) * 0.5)::double as lat_cell,
+       (floor(longitude / 0.5) * 0.5)::double as lon_cell,
+       count(*)::bigint as postings,
+       count(*) filter (where nullif(trim(salary_is_predicted), '') = '0')::bigint as disclosed
+from raw_postings
+where latitude is not null and longitude is not null
+group by 1, 2
+"""
+
+TOP_COMPANIES_SQL = """
+with named as (
+    select coalesce(lower(nullif(trim(company), '')), '__UNKNOWN__') as company_key,
+           nullif(trim(company), '') as company_name
+    from raw_postings
+),
+counts as (
+    select company_key, max(company_name) as company_name, count(*)::bigint as postings
+    from named where company_key <> '__UNKNOWN__'
+    group by 1
+),
+ranked as (select rank() over (order by postings desc)::int as rank, * from counts)
+select rank, company_key, company_name, postings from ranked where rank <= 20
+"""
