@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from vacancy_analytics.operators import quality
 from vacancy_analytics.plans.warehouse import Warehouse
-from vacancy_analytics.sources.checkpoints import cut_lineage
-from vacancy_analytics.sources.sinks import publish_version
+from vacancy_analytics.sources.sinks import make_current, stage_version, version_path
 
 PUBLISH_SCHEMA = "relation string, row_count bigint, published boolean"
 
@@ -17,25 +16,38 @@ def publish_warehouse(w: Warehouse, target_dir: str, allow_failures: bool = Fals
     """Run every quality check, then publish each relation unless a check failed.
 
     The staged postings, which every other relation derives from, are
-    materialised once in the shared checkpoint folder, so the checks and the
-    writes do not re-parse the raw table.  The quality report is always
-    written beside the relations.  Each relation is published as a new
-    version that replaces the previous one whole.  Returns one row per
+    written once as a new version that readers do not see yet, and the
+    checks and the other relations are computed from that columnar copy, so
+    the raw table is parsed once and each check reads only its own columns.
+    The quality report is always published beside the relations.  When every
+    check passes (or failures are allowed), each remaining relation is
+    written as a new version and then all tables are switched to their new
+    versions; otherwise nothing but the report becomes visible and the
+    staged postings version stays unreferenced.  Returns one row per
     relation with its row count and whether it was published.
     """
-    w.stg_postings = cut_lineage(w.stg_postings)
+    root = target_dir.rstrip("/")
+    spark = w.spark
+    staged_schema = w.stg_postings.schema
+    staged = {"stg_postings": stage_version(w.stg_postings, f"{root}/stg_postings")}
+    w.stg_postings = spark.read.schema(staged_schema).parquet(version_path(f"{root}/stg_postings", staged["stg_postings"]))
     relations = w.relations()
     report = quality.results_only(quality.evaluate(quality.all_checks(), {"raw_postings": w.raw, **relations}))
-    report = cut_lineage(report)
-    publish_version(report, f"{target_dir.rstrip('/')}/quality_report")
+    report_version = stage_version(report, f"{root}/quality_report")
+    make_current(spark, f"{root}/quality_report", report_version)
+    report = spark.read.parquet(version_path(f"{root}/quality_report", report_version))
     failed = report.where(~F.col("passed")).limit(1).count() > 0
     publish = allow_failures or not failed
     rows = []
     for name, df in relations.items():
         if publish:
-            version = publish_version(df, f"{target_dir.rstrip('/')}/{name}")
-            count = w.spark.read.parquet(f"{target_dir.rstrip('/')}/{name}/{version}").count()
+            version = staged.get(name) or stage_version(df, f"{root}/{name}")
+            staged[name] = version
+            count = spark.read.parquet(version_path(f"{root}/{name}", version)).count()
         else:
             count = df.count()
         rows.append((name, int(count), publish))
-    return w.spark.createDataFrame(rows, PUBLISH_SCHEMA)
+    if publish:
+        for name, version in staged.items():
+            make_current(spark, f"{root}/{name}", version)
+    return spark.createDataFrame(rows, PUBLISH_SCHEMA)

@@ -18,9 +18,24 @@ from vacancy_analytics.sources import files
 
 def publish_version(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as a new version of the table at ``table_dir`` and make it current."""
-    spark = df.sparkSession
+    version = stage_version(df, table_dir)
+    make_current(df.sparkSession, table_dir, version)
+    return version
+
+
+def stage_version(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as a new version of the table that readers do not see yet."""
     version = f"version-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/{version}")
+    df.write.mode("errorifexists").parquet(version_path(table_dir, version))
+    return version
+
+
+def version_path(table_dir: str, version: str) -> str:
+    return f"{table_dir.rstrip('/')}/{version}"
+
+
+def make_current(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Point readers of the table at a written version, replacing the pointer by a rename."""
     pending = f"{table_dir.rstrip('/')}/_CURRENT.{version}"
     files.write_marker(spark, pending, version)
     current = f"{table_dir.rstrip('/')}/_CURRENT"
@@ -28,7 +43,6 @@ def publish_version(df: DataFrame, table_dir: str) -> str:
         old = f"{table_dir.rstrip('/')}/_PREVIOUS.{version}"
         files.rename(spark, current, old)
     files.rename(spark, pending, current)
-    return version
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
