@@ -19,6 +19,7 @@ from vacancy_analytics.config import (
     CALENDAR_START,
     DEFAULT_AS_OF,
     MAX_DAYS_OLD,
+    NULL_KEY_PART,
     OCCUPATION,
     UNKNOWN,
 )
@@ -732,3 +733,184 @@ counts as (
 ranked as (select rank() over (order by postings desc)::int as rank, * from counts)
 select rank, company_key, company_name, postings from ranked where rank <= 20
 """
+
+# The staged postings restated in SQL: the cleaned columns, the flattened place
+# array (a JSON array of names, broadest first) and the UTC posting day of an
+# ISO-8601 time (a date alone is midnight UTC, a time without offset is UTC).
+_STAGED_SQL = f"""
+    select category_key, company_name, company_key, salary_min, salary_max,
+           (salary_min + salary_max) / 2.0 as salary_mid,
+           salary_max - salary_min as salary_range_width,
+           is_salary_predicted, not is_salary_predicted as is_salary_disclosed,
+           contract_type, contract_time, country_code,
+           l1 as country_name,
+           coalesce(l2, '{UNKNOWN}') as area_level_2,
+           coalesce(l3, '{UNKNOWN}') as area_level_3,
+           coalesce(l4, '{UNKNOWN}') as area_level_4,
+           ((l1 is not null)::int + (l2 is not null)::int + (l3 is not null)::int
+               + (l4 is not null)::int) as granularity_level,
+           coalesce(l4, l3, l2, l1) as lowest_level_name,
+           md5(concat_ws('-', coalesce(l1, '{NULL_KEY_PART}'), coalesce(l2, '{NULL_KEY_PART}'),
+                         coalesce(l3, '{NULL_KEY_PART}'), coalesce(l4, '{NULL_KEY_PART}'))) as location_key,
+           (year(posted_day) * 10000 + month(posted_day) * 100 + day(posted_day))::int as posted_date_key
+    from (
+        select nullif(trim(category_tag), '') as category_key,
+               nullif(trim(company), '') as company_name,
+               coalesce(lower(translate(nullif(trim(company), ''), 'İΣ', 'iσ')), '{UNKNOWN}') as company_key,
+               salary_min, salary_max,
+               case nullif(trim(salary_is_predicted), '') when '1' then true when '0' then false end
+                   as is_salary_predicted,
+               nullif(trim(contract_type), '') as contract_type,
+               nullif(trim(contract_time), '') as contract_time,
+               nullif(trim(country), '') as country_code,
+               nullif(trim(json_extract_string(area, '$[0]')), '') as l1,
+               nullif(trim(json_extract_string(area, '$[1]')), '') as l2,
+               nullif(trim(json_extract_string(area, '$[2]')), '') as l3,
+               nullif(trim(json_extract_string(area, '$[3]')), '') as l4,
+               timezone('UTC', try_cast(
+                   case when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}') then t || 'T00:00:00Z'
+                        when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?')
+                            then t || 'Z'
+                        when regexp_full_match(
+                            t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)')
+                            then t end
+                   as timestamptz))::date as posted_day
+        from (
+            select *, nullif(trim(created), '') as t,
+                   case when json_type(try_cast(nullif(trim(location_area), '') as json)) = 'ARRAY'
+                        then try_cast(nullif(trim(location_area), '') as json) end as area
+            from raw_postings
+        )
+    )
+"""
+
+# The calendar dimension restated in SQL, one row per day of the default range.
+_CALENDAR_SQL = f"""
+    select d::timestamp as full_date,
+           (year(d) * 10000 + month(d) * 100 + day(d))::int as date_key,
+           year(d)::bigint as year_number, month(d)::bigint as month_of_year,
+           strftime(d, '%B') as month_name,
+           dayofweek(d)::bigint as day_of_week, strftime(d, '%A') as day_name
+    from (select range::date as d
+          from range(timestamp '{CALENDAR_START}', timestamp '{CALENDAR_END}', interval 1 day))
+"""
+
+# postings, disclosed and disclosure_rate over the rows of a group of staged rows.
+_DISCLOSURE_SQL_COLUMNS = """
+       count(*)::bigint as postings,
+       count(*) filter (where is_salary_disclosed)::bigint as disclosed,
+       avg(is_salary_disclosed::int)::double as disclosure_rate
+"""
+
+DISCLOSURE_BY_REGION_SQL = f"""
+with s as ({_STAGED_SQL})
+select country_name, area_level_2, {_DISCLOSURE_SQL_COLUMNS}
+from s
+group by 1, 2
+"""
+
+DISCLOSURE_BY_COMPANY_SQL = f"""
+with s as ({_STAGED_SQL})
+select company_key, max(company_name) as company_name, {_DISCLOSURE_SQL_COLUMNS}
+from s
+group by 1
+having count(*) >= 20
+"""
+
+DISCLOSURE_BY_CONTRACT_SQL = f"""
+with s as ({_STAGED_SQL})
+select contract_type, contract_time, {_DISCLOSURE_SQL_COLUMNS}
+from s
+group by 1, 2
+"""
+
+# Calendar reports join every staged row to its day; days without rows stay.
+_CALENDAR_DISCLOSURE_SQL_COLUMNS = """
+       count(s.posted_date_key)::bigint as postings,
+       count(*) filter (where s.is_salary_disclosed)::bigint as disclosed,
+       avg(s.is_salary_disclosed::int)::double as disclosure_rate
+"""
+
+DISCLOSURE_BY_POSTED_MONTH_SQL = f"""
+with s as ({_STAGED_SQL}), calendar as ({_CALENDAR_SQL})
+select c.year_number, c.month_of_year, c.month_name, {_CALENDAR_DISCLOSURE_SQL_COLUMNS}
+from calendar c left join s on s.posted_date_key = c.date_key
+group by 1, 2, 3
+"""
+
+DISCLOSURE_BY_WEEKDAY_SQL = f"""
+with s as ({_STAGED_SQL}), calendar as ({_CALENDAR_SQL})
+select c.day_of_week, c.day_name, {_CALENDAR_DISCLOSURE_SQL_COLUMNS}
+from calendar c left join s on s.posted_date_key = c.date_key
+group by 1, 2
+"""
+
+POSTINGS_PER_DAY_SQL = f"""
+with s as ({_STAGED_SQL}), calendar as ({_CALENDAR_SQL})
+select c.date_key, c.full_date,
+       count(s.posted_date_key)::bigint as postings,
+       count(*) filter (where s.is_salary_disclosed)::bigint as disclosed
+from calendar c left join s on s.posted_date_key = c.date_key
+group by 1, 2
+"""
+
+SALARY_STATS_BY_CATEGORY_SQL = f"""
+with s as ({_STAGED_SQL})
+select category_key, is_salary_predicted,
+       count(*)::bigint as postings,
+       count(salary_mid)::bigint as with_range,
+       avg(salary_mid)::double as avg_mid,
+       min(salary_mid)::double as min_mid,
+       max(salary_mid)::double as max_mid,
+       avg(salary_range_width) filter (where salary_mid is not null)::double as avg_width
+from s
+group by 1, 2
+"""
+
+SALARY_BY_REGION_SQL = f"""
+with s as ({_STAGED_SQL})
+select country_name, area_level_2, count(*)::bigint as n, avg(salary_mid)::double as avg_mid
+from s
+where salary_mid is not null
+group by 1, 2
+"""
+
+CONTRACT_MIX_SQL = f"""
+with s as ({_STAGED_SQL}),
+counts as (select category_key, contract_time, count(*)::bigint as postings from s group by 1, 2)
+select category_key, contract_time, postings,
+       postings::double / sum(postings) over (partition by category_key) as share
+from counts
+"""
+
+COMPANY_CATEGORY_BREADTH_SQL = f"""
+with s as ({_STAGED_SQL})
+select company_key,
+       count(*)::bigint as postings,
+       count(distinct category_key)::bigint as categories,
+       min(posted_date_key) as first_posted_date_key,
+       max(posted_date_key) as last_posted_date_key
+from s
+group by 1
+"""
+
+LOCATION_GRANULARITY_SQL = f"""
+with s as ({_STAGED_SQL})
+select country_code, granularity_level, count(*)::bigint as postings
+from s
+group by 1, 2
+"""
+
+LOCATION_KEY_COLLISIONS_SQL = f"""
+with s as ({_STAGED_SQL}),
+dim as (
+    select distinct location_key, country_code, country_name, area_level_2, area_level_3,
+           area_level_4, granularity_level, lowest_level_name,
+           concat_ws(' > ', country_name, area_level_2, area_level_3, area_level_4) as location_path
+    from s
+)
+select location_key, count(*)::bigint as n_records
+from dim
+group by 1
+having count(*) >= 2
+"""
