@@ -735,10 +735,12 @@ select rank, company_key, company_name, postings from ranked where rank <= 20
 """
 
 # The staged postings restated in SQL: the cleaned columns, the flattened place
-# array (a JSON array of names, broadest first) and the UTC posting day of an
-# ISO-8601 time (a date alone is midnight UTC, a time without offset is UTC).
+# array (a JSON array of names, broadest first) and the instant and UTC day of
+# an ISO-8601 posting time (a date alone is midnight UTC, a time without offset
+# is UTC).
 _STAGED_SQL = f"""
-    select category_key, company_name, company_key, salary_min, salary_max,
+    select job_id, raw_company, ingested_at, posted_at,
+           category_key, category_label, company_name, company_key, salary_min, salary_max,
            (salary_min + salary_max) / 2.0 as salary_mid,
            salary_max - salary_min as salary_range_width,
            is_salary_predicted, not is_salary_predicted as is_salary_disclosed,
@@ -753,8 +755,10 @@ _STAGED_SQL = f"""
            md5(concat_ws('-', coalesce(l1, '{NULL_KEY_PART}'), coalesce(l2, '{NULL_KEY_PART}'),
                          coalesce(l3, '{NULL_KEY_PART}'), coalesce(l4, '{NULL_KEY_PART}'))) as location_key,
            (year(posted_day) * 10000 + month(posted_day) * 100 + day(posted_day))::int as posted_date_key
-    from (
-        select nullif(trim(category_tag), '') as category_key,
+    from (select *, timezone('UTC', posted_at)::date as posted_day from (
+        select nullif(trim(job_id), '') as job_id, company as raw_company, ingested_at,
+               nullif(trim(category_tag), '') as category_key,
+               nullif(trim(category_label), '') as category_label,
                nullif(trim(company), '') as company_name,
                coalesce(lower(translate(nullif(trim(company), ''), 'İΣ', 'iσ')), '{UNKNOWN}') as company_key,
                salary_min, salary_max,
@@ -767,21 +771,21 @@ _STAGED_SQL = f"""
                nullif(trim(json_extract_string(area, '$[1]')), '') as l2,
                nullif(trim(json_extract_string(area, '$[2]')), '') as l3,
                nullif(trim(json_extract_string(area, '$[3]')), '') as l4,
-               timezone('UTC', try_cast(
+               try_cast(
                    case when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}') then t || 'T00:00:00Z'
                         when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?')
                             then t || 'Z'
                         when regexp_full_match(
                             t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)')
                             then t end
-                   as timestamptz))::date as posted_day
+                   as timestamptz) as posted_at
         from (
             select *, nullif(trim(created), '') as t,
                    case when json_type(try_cast(nullif(trim(location_area), '') as json)) = 'ARRAY'
                         then try_cast(nullif(trim(location_area), '') as json) end as area
             from raw_postings
         )
-    )
+    ))
 """
 
 # The calendar dimension restated in SQL, one row per day of the default range.
@@ -914,3 +918,122 @@ from dim
 group by 1
 having count(*) >= 2
 """
+
+ROLLING_7DAY_SQL = f"""
+with s as ({_STAGED_SQL}), calendar as ({_CALENDAR_SQL}),
+per_day as (
+    select c.date_key, c.full_date, count(s.posted_date_key) as postings
+    from calendar c left join s on s.posted_date_key = c.date_key
+    group by 1, 2
+)
+select d.date_key, sum(w.postings)::bigint as postings_7d, count(*)::int as days_in_window,
+       sum(w.postings)::double / count(*) as avg_7d
+from per_day d join per_day w on w.full_date between d.full_date - interval 6 day and d.full_date
+group by 1
+"""
+
+DISCLOSURE_BY_INGEST_DAY_SQL = f"""
+with s as ({_STAGED_SQL})
+select timezone('UTC', ingested_at)::date as ingest_date, {_DISCLOSURE_SQL_COLUMNS}
+from s
+group by 1
+"""
+
+PREDICTED_GAP_SQL = f"""
+with s as ({_STAGED_SQL}),
+means as (
+    select category_key,
+           count(*) filter (where not is_salary_predicted)::bigint as n_disclosed,
+           count(*) filter (where is_salary_predicted)::bigint as n_predicted,
+           avg(salary_mid) filter (where not is_salary_predicted)::double as mean_disclosed,
+           avg(salary_mid) filter (where is_salary_predicted)::double as mean_predicted
+    from s
+    where salary_mid is not null and is_salary_predicted is not null
+    group by 1
+)
+select *, mean_predicted - mean_disclosed as gap from means
+"""
+
+TOP_COMPANIES_PER_CATEGORY_SQL = f"""
+with s as ({_STAGED_SQL}),
+counts as (
+    select category_key, company_key, count(*)::bigint as postings
+    from s where company_key <> '{UNKNOWN}'
+    group by 1, 2
+),
+ranked as (select *, rank() over (partition by category_key order by postings desc)::int as rank from counts)
+select category_key, rank, company_key, postings from ranked where rank <= 5
+"""
+
+COMPANY_NAME_VARIANTS_SQL = f"""
+with s as ({_STAGED_SQL})
+select company_key, count(distinct raw_company)::bigint as n_variants,
+       list_sort(list(distinct raw_company)) as variants, count(*)::bigint as postings
+from s
+where company_name is not null
+group by 1
+having count(distinct raw_company) >= 2
+"""
+
+POSTING_AGE_SQL = f"""
+with s as ({_STAGED_SQL}),
+ages as (
+    select category_key,
+           floor((epoch_us(ingested_at) - epoch_us(posted_at)) / 86400000000.0) as age
+    from s
+    where posted_at is not null and ingested_at is not null
+)
+select category_key, count(*)::bigint as n, avg(age)::double as avg_age_days,
+       max(age)::int as max_age_days, avg((age > {MAX_DAYS_OLD})::int)::double as share_over_30
+from ages
+group by 1
+"""
+
+POSTINGS_OUTSIDE_CALENDAR_SQL = f"""
+with s as ({_STAGED_SQL}), calendar as ({_CALENDAR_SQL})
+select job_id, posted_date_key,
+       case when posted_date_key is null then 'no_date'
+            when posted_date_key < (select min(date_key) from calendar) then 'before_calendar'
+            when posted_date_key > (select max(date_key) from calendar) then 'after_calendar'
+            else 'not_in_calendar' end as reason
+from s
+where posted_date_key is null or posted_date_key not in (select date_key from calendar)
+"""
+
+LOCATION_DIMENSION_SQL = f"""
+with s as ({_STAGED_SQL})
+select distinct location_key, country_code, country_name, area_level_2, area_level_3,
+       area_level_4, granularity_level, lowest_level_name,
+       concat_ws(' > ', country_name, area_level_2, area_level_3, area_level_4) as location_path
+from s
+"""
+
+LATEST_CATEGORY_PULLS_SQL = """
+with ranked as (
+    select nullif(trim(category_tag), '') as category_tag, mean as reported_mean_salary,
+           "count" as reported_total_count, nullif(trim(category_label), '') as category_label,
+           row_number() over (
+               partition by nullif(trim(category_tag), '')
+               order by ingested_at desc nulls last, "count" desc nulls last, mean desc nulls last,
+                        nullif(trim(category_label), '') desc nulls last) as rn
+    from raw_postings
+)
+select category_tag, reported_mean_salary, reported_total_count, category_label
+from ranked where rn = 1
+"""
+
+SALARY_QUANTILES_SQL = f"""
+with s as ({_STAGED_SQL}),
+ranked as (
+    select category_key, salary_mid,
+           row_number() over (partition by category_key order by salary_mid) as r,
+           count(*) over (partition by category_key) as n
+    from s where salary_mid is not null
+)
+select category_key, max(n)::bigint as n,
+       max(salary_mid) filter (where r = greatest(ceil(0.25 * n), 1))::double as p25,
+       max(salary_mid) filter (where r = greatest(ceil(0.5 * n), 1))::double as p50,
+       max(salary_mid) filter (where r = greatest(ceil(0.75 * n), 1))::double as p75
+from ranked
+group by 1
+"""
