@@ -1144,3 +1144,21 @@ select job_id, job_title, redirect_url, category_key, company_key, location_key,
        timestamp '{DEFAULT_BUILT_AT}' as built_at
 from s
 """
+
+TITLE_TERMS_SQL = """
+with numbered as (
+    select row_number() over () as row_id, nullif(trim(category_tag), '') as category_key, title
+    from raw_postings
+    where title is not null
+),
+terms as (
+    select distinct row_id, category_key, term
+    from (select row_id, category_key,
+                 unnest(regexp_split_to_array(lower(title), '[^\\p{L}\\p{Nd}]+')) as term
+          from numbered)
+    where term <> ''
+),
+counts as (select category_key, term, count(*)::bigint as rows from terms group by 1, 2),
+ranked as (select *, rank() over (partition by category_key order by rows desc)::int as rank from counts)
+select category_key, term, rank, rows from ranked where rank <= 10
+"""
