@@ -56,3 +56,31 @@ def merge_company_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
         F.max("company_name").alias("company_name")
     )
     return versions_from_days(points)
+
+
+# Reference statement of the full history in DuckDB SQL over the stored rows
+# (registered as a view under its name).  DuckDB's trim() strips the same
+# space characters as clean().
+COMPANY_HISTORY_SQL = f"""
+with named as (
+    select coalesce(lower(translate(nullif(trim(company), ''), 'İΣ', 'iσ')), '{UNKNOWN}') as company_key,
+           nullif(trim(company), '') as company_name,
+           timezone('UTC', ingested_at)::date as day
+    from raw_postings
+),
+days as (
+    select company_key, day, max(company_name) as company_name
+    from named where company_key <> '{UNKNOWN}'
+    group by 1, 2
+),
+marked as (
+    select *, company_name is distinct from lag(company_name) over (partition by company_key order by day)
+                  or lag(day) over (partition by company_key order by day) is null as starts
+    from days
+),
+versions as (select company_key, company_name, day as valid_from from marked where starts)
+select company_key, company_name, valid_from,
+       lead(valid_from) over (partition by company_key order by valid_from) as valid_to,
+       lead(valid_from) over (partition by company_key order by valid_from) is null as is_current
+from versions
+"""

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancy_analytics.config import TAG_TYPES, UNKNOWN
+from vacancy_analytics.operators.reports import LOCATION_DIMENSION_SQL
 from vacancy_analytics.schemas import CHECK_RESULT
 
 MONTH_NAMES = [
@@ -295,3 +296,16 @@ def all_checks() -> list[Check]:
         + [country_mapping()]
         + calendar_checks()
     )
+
+
+# Reference statement of the country lookup check in DuckDB SQL over the input
+# tables (registered as views under their names).
+COUNTRY_MAPPING_SQL = f"""
+with locations as ({LOCATION_DIMENSION_SQL})
+select country_code, country_name
+from locations l
+where country_code is not null
+  and not exists (
+      select 1 from country_codes c
+      where c.country_code = l.country_code and c.country_name = l.country_name)
+"""

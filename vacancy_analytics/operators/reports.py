@@ -739,7 +739,7 @@ select rank, company_key, company_name, postings from ranked where rank <= 20
 # array (a JSON array of names, broadest first) and the instant and UTC day of
 # an ISO-8601 posting time (a date alone is midnight UTC, a time without offset
 # is UTC).
-_STAGED_SQL = f"""
+STAGED_POSTINGS_SQL = f"""
     select job_id, raw_job_id, raw_company, raw_category_tag, raw_flag, created, ingested_at, posted_at,
            job_title, redirect_url,
            category_key, category_label, company_name, company_key, salary_min, salary_max,
@@ -793,7 +793,7 @@ _STAGED_SQL = f"""
 """
 
 # The calendar dimension restated in SQL, one row per day of the default range.
-_CALENDAR_SQL = f"""
+CALENDAR_SQL = f"""
     select d::timestamp as full_date,
            (year(d) * 10000 + month(d) * 100 + day(d))::int as date_key,
            year(d)::bigint as year_number, month(d)::bigint as month_of_year,
@@ -811,14 +811,14 @@ _DISCLOSURE_SQL_COLUMNS = """
 """
 
 DISCLOSURE_BY_REGION_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select country_name, area_level_2, {_DISCLOSURE_SQL_COLUMNS}
 from s
 group by 1, 2
 """
 
 DISCLOSURE_BY_COMPANY_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select company_key, max(company_name) as company_name, {_DISCLOSURE_SQL_COLUMNS}
 from s
 group by 1
@@ -826,7 +826,7 @@ having count(*) >= 20
 """
 
 DISCLOSURE_BY_CONTRACT_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select contract_type, contract_time, {_DISCLOSURE_SQL_COLUMNS}
 from s
 group by 1, 2
@@ -840,21 +840,21 @@ _CALENDAR_DISCLOSURE_SQL_COLUMNS = """
 """
 
 DISCLOSURE_BY_POSTED_MONTH_SQL = f"""
-with s as ({_STAGED_SQL}), calendar as ({_CALENDAR_SQL})
+with s as ({STAGED_POSTINGS_SQL}), calendar as ({CALENDAR_SQL})
 select c.year_number, c.month_of_year, c.month_name, {_CALENDAR_DISCLOSURE_SQL_COLUMNS}
 from calendar c left join s on s.posted_date_key = c.date_key
 group by 1, 2, 3
 """
 
 DISCLOSURE_BY_WEEKDAY_SQL = f"""
-with s as ({_STAGED_SQL}), calendar as ({_CALENDAR_SQL})
+with s as ({STAGED_POSTINGS_SQL}), calendar as ({CALENDAR_SQL})
 select c.day_of_week, c.day_name, {_CALENDAR_DISCLOSURE_SQL_COLUMNS}
 from calendar c left join s on s.posted_date_key = c.date_key
 group by 1, 2
 """
 
 POSTINGS_PER_DAY_SQL = f"""
-with s as ({_STAGED_SQL}), calendar as ({_CALENDAR_SQL})
+with s as ({STAGED_POSTINGS_SQL}), calendar as ({CALENDAR_SQL})
 select c.date_key, c.full_date,
        count(s.posted_date_key)::bigint as postings,
        count(*) filter (where s.is_salary_disclosed)::bigint as disclosed
@@ -863,7 +863,7 @@ group by 1, 2
 """
 
 SALARY_STATS_BY_CATEGORY_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select category_key, is_salary_predicted,
        count(*)::bigint as postings,
        count(salary_mid)::bigint as with_range,
@@ -876,7 +876,7 @@ group by 1, 2
 """
 
 SALARY_BY_REGION_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select country_name, area_level_2, count(*)::bigint as n, avg(salary_mid)::double as avg_mid
 from s
 where salary_mid is not null
@@ -884,7 +884,7 @@ group by 1, 2
 """
 
 CONTRACT_MIX_SQL = f"""
-with s as ({_STAGED_SQL}),
+with s as ({STAGED_POSTINGS_SQL}),
 counts as (select category_key, contract_time, count(*)::bigint as postings from s group by 1, 2)
 select category_key, contract_time, postings,
        postings::double / sum(postings) over (partition by category_key) as share
@@ -892,7 +892,7 @@ from counts
 """
 
 COMPANY_CATEGORY_BREADTH_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select company_key,
        count(*)::bigint as postings,
        count(distinct category_key)::bigint as categories,
@@ -903,14 +903,14 @@ group by 1
 """
 
 LOCATION_GRANULARITY_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select country_code, granularity_level, count(*)::bigint as postings
 from s
 group by 1, 2
 """
 
 LOCATION_KEY_COLLISIONS_SQL = f"""
-with s as ({_STAGED_SQL}),
+with s as ({STAGED_POSTINGS_SQL}),
 dim as (
     select distinct location_key, country_code, country_name, area_level_2, area_level_3,
            area_level_4, granularity_level, lowest_level_name,
@@ -924,7 +924,7 @@ having count(*) >= 2
 """
 
 ROLLING_7DAY_SQL = f"""
-with s as ({_STAGED_SQL}), calendar as ({_CALENDAR_SQL}),
+with s as ({STAGED_POSTINGS_SQL}), calendar as ({CALENDAR_SQL}),
 per_day as (
     select c.date_key, c.full_date, count(s.posted_date_key) as postings
     from calendar c left join s on s.posted_date_key = c.date_key
@@ -937,14 +937,14 @@ group by 1
 """
 
 DISCLOSURE_BY_INGEST_DAY_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select timezone('UTC', ingested_at)::date as ingest_date, {_DISCLOSURE_SQL_COLUMNS}
 from s
 group by 1
 """
 
 PREDICTED_GAP_SQL = f"""
-with s as ({_STAGED_SQL}),
+with s as ({STAGED_POSTINGS_SQL}),
 means as (
     select category_key,
            count(*) filter (where not is_salary_predicted)::bigint as n_disclosed,
@@ -959,7 +959,7 @@ select *, mean_predicted - mean_disclosed as gap from means
 """
 
 TOP_COMPANIES_PER_CATEGORY_SQL = f"""
-with s as ({_STAGED_SQL}),
+with s as ({STAGED_POSTINGS_SQL}),
 counts as (
     select category_key, company_key, count(*)::bigint as postings
     from s where company_key <> '{UNKNOWN}'
@@ -970,7 +970,7 @@ select category_key, rank, company_key, postings from ranked where rank <= 5
 """
 
 COMPANY_NAME_VARIANTS_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select company_key, count(distinct raw_company)::bigint as n_variants,
        list_sort(list(distinct raw_company)) as variants, count(*)::bigint as postings
 from s
@@ -980,7 +980,7 @@ having count(distinct raw_company) >= 2
 """
 
 POSTING_AGE_SQL = f"""
-with s as ({_STAGED_SQL}),
+with s as ({STAGED_POSTINGS_SQL}),
 ages as (
     select category_key,
            floor((epoch_us(ingested_at) - epoch_us(posted_at)) / 86400000000.0) as age
@@ -994,7 +994,7 @@ group by 1
 """
 
 POSTINGS_OUTSIDE_CALENDAR_SQL = f"""
-with s as ({_STAGED_SQL}), calendar as ({_CALENDAR_SQL})
+with s as ({STAGED_POSTINGS_SQL}), calendar as ({CALENDAR_SQL})
 select job_id, posted_date_key,
        case when posted_date_key is null then 'no_date'
             when posted_date_key < (select min(date_key) from calendar) then 'before_calendar'
@@ -1005,7 +1005,7 @@ where posted_date_key is null or posted_date_key not in (select date_key from ca
 """
 
 LOCATION_DIMENSION_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select distinct location_key, country_code, country_name, area_level_2, area_level_3,
        area_level_4, granularity_level, lowest_level_name,
        concat_ws(' > ', country_name, area_level_2, area_level_3, area_level_4) as location_path
@@ -1027,7 +1027,7 @@ from ranked where rn = 1
 """
 
 SALARY_QUANTILES_SQL = f"""
-with s as ({_STAGED_SQL}),
+with s as ({STAGED_POSTINGS_SQL}),
 ranked as (
     select category_key, salary_mid,
            row_number() over (partition by category_key order by salary_mid) as r,
@@ -1064,7 +1064,7 @@ from pulls
 """
 
 DISCLOSURE_LATEST_PULLS_SQL = f"""
-with s as ({_STAGED_SQL}),
+with s as ({STAGED_POSTINGS_SQL}),
 latest as ({LATEST_CATEGORY_PULLS_SQL}),
 occupations as (
     select category_tag as category_key, category_label
@@ -1080,7 +1080,7 @@ group by o.category_key, o.category_label
 """
 
 REPORTED_VS_OBSERVED_SQL = f"""
-with s as ({_STAGED_SQL}),
+with s as ({STAGED_POSTINGS_SQL}),
 latest as ({LATEST_CATEGORY_PULLS_SQL})
 select l.category_tag, l.reported_mean_salary as reported_mean,
        count(s.salary_mid)::bigint as n,
@@ -1092,7 +1092,7 @@ group by l.category_tag, l.reported_mean_salary
 """
 
 DISCLOSURE_INTERVAL_SQL = f"""
-with s as ({_STAGED_SQL}),
+with s as ({STAGED_POSTINGS_SQL}),
 counts as (
     select category_key, count(is_salary_disclosed)::bigint as n,
            count(*) filter (where is_salary_disclosed)::bigint as k
@@ -1110,7 +1110,7 @@ from rates
 """
 
 QUARANTINE_SQL = f"""
-with s as ({_STAGED_SQL}),
+with s as ({STAGED_POSTINGS_SQL}),
 repeated as (select job_id from s where job_id is not null group by 1 having count(*) >= 2),
 checked as (
     select s.raw_job_id as job_id,
@@ -1130,7 +1130,7 @@ select job_id, reasons from checked where len(reasons) > 0
 """
 
 FACT_TABLE_SQL = f"""
-with s as ({_STAGED_SQL})
+with s as ({STAGED_POSTINGS_SQL})
 select job_id, job_title, redirect_url, category_key, company_key, location_key, posted_date_key,
        salary_min, salary_max, salary_mid,
        case when salary_min is not null and salary_max is not null then 'both'
@@ -1162,3 +1162,18 @@ counts as (select category_key, term, count(*)::bigint as rows from terms group
 ranked as (select *, rank() over (partition by category_key order by rows desc)::int as rank from counts)
 select category_key, term, rank, rows from ranked where rank <= 10
 """
+
+STAR_JOIN_SQL = f"""
+with s as ({STAGED_POSTINGS_SQL}),
+calendar as ({CALENDAR_SQL}),
+companies as (select company_key, max(company_name) as company_name from s group by 1),
+locations as ({LOCATION_DIMENSION_SQL})
+select s.job_id, s.category_key,
+       (select {_TAG_TYPE_SQL} from (select s.category_key as tag)) as tag_type,
+       s.company_key, c.company_name, s.location_key, l.location_path, l.country_code,
+       s.posted_date_key, d.full_date, d.day_name, s.salary_mid, s.is_salary_disclosed
+from s
+left join companies c on c.company_key = s.company_key
+left join locations l on l.location_key = s.location_key
+left join calendar d on d.date_key = s.posted_date_key
+"""
