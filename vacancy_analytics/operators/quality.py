@@ -24,7 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancy_analytics.config import TAG_TYPES, UNKNOWN
-from vacancy_analytics.operators.reports import LOCATION_DIMENSION_SQL
+from vacancy_analytics.operators.marts import CATEGORY_PULLS_SQL
+from vacancy_analytics.operators.reports import (
+    CATEGORY_DIMENSION_SQL,
+    LOCATION_DIMENSION_SQL,
+    STAGED_POSTINGS_SQL,
+)
 from vacancy_analytics.schemas import CHECK_RESULT
 
 MONTH_NAMES = [
@@ -309,3 +314,104 @@ where country_code is not null
       select 1 from country_codes c
       where c.country_code = l.country_code and c.country_name = l.country_name)
 """
+
+
+# Reference statements of the declared checks in DuckDB SQL, one union branch
+# per assertion: (relation, check_kind, column_name, failures).
+def _checked(branches: str) -> str:
+    return f"""
+select relation, check_kind, column_name, failures::bigint as failures, failures = 0 as passed
+from ({branches})
+"""
+
+
+def _null_branch(relation: str, column: str, source: str, where: str = "true") -> str:
+    return (f"select '{relation}' as relation, 'not_null' as check_kind, '{column}' as column_name, "
+            f"count(*) filter (where {column} is null and {where}) as failures from {source}")
+
+
+def _unique_branch(relation: str, column: str, source: str) -> str:
+    return (f"select '{relation}' as relation, 'unique' as check_kind, '{column}' as column_name, "
+            f"count(*) as failures from "
+            f"(select {column} from {source} where {column} is not null group by 1 having count(*) > 1)")
+
+
+def _values_branch(relation: str, column: str, source: str, allowed: str) -> str:
+    return (f"select '{relation}' as relation, 'accepted_values' as check_kind, '{column}' as column_name, "
+            f"count(distinct {column}) filter (where {column} not in ({allowed})) as failures from {source}")
+
+
+def _orphans_branch(relation: str, column: str, source: str, parent: str, parent_column: str) -> str:
+    return (f"select '{relation}' as relation, 'relationships' as check_kind, '{column}' as column_name, "
+            f"count(*) as failures from {source} "
+            f"where {column} is not null and {column} not in "
+            f"(select {parent_column} from {parent} where {parent_column} is not null)")
+
+
+RAW_CHECKS_SQL = _checked(" union all ".join(
+    ["select 'raw_postings' as relation, 'expression' as check_kind, null::varchar as column_name, "
+     "count(*) filter (where salary_max < salary_min) as failures from raw_postings",
+     _unique_branch("raw_postings", "job_id", "raw_postings")]
+    + [_null_branch("raw_postings", c, "raw_postings")
+       for c in ["job_id", "category_tag", "salary_is_predicted", "created", "country", "search_params",
+                 "ingested_at"]]
+    + [_values_branch("raw_postings", "salary_is_predicted", "raw_postings", "'0', '1'")]
+))
+
+CATEGORY_PULL_CHECKS_SQL = f"""
+with pulls as ({CATEGORY_PULLS_SQL})
+""" + _checked(" union all ".join([
+    "select 'stg_category_pulls' as relation, 'accepted_range' as check_kind, "
+    "'reported_mean_salary' as column_name, "
+    "count(*) filter (where reported_mean_salary < 10000 or reported_mean_salary > 250000) as failures "
+    "from pulls",
+    "select 'stg_category_pulls', 'accepted_range', 'reported_total_count', "
+    "count(*) filter (where reported_total_count < 0) from pulls",
+    _unique_branch("stg_category_pulls", "category_tag", "pulls"),
+    _null_branch("stg_category_pulls", "category_tag", "pulls"),
+    _null_branch("stg_category_pulls", "category_label", "pulls"),
+]))
+
+STAGED_CHECKS_SQL = f"""
+with s as ({STAGED_POSTINGS_SQL}),
+staged as (
+    select *, posted_at as posted_at_utc, posted_date_key as date_key,
+           case when country_code = 'gb' then 'GBP' else 'UNKNOWN' end as currency,
+           category_key as category_tag
+    from s
+),
+pulls as ({CATEGORY_PULLS_SQL})
+""" + _checked(" union all ".join(
+    [_unique_branch("stg_postings", "job_id", "staged")]
+    + [_null_branch("stg_postings", c, "staged")
+       for c in ["granularity_level", "posted_at_utc", "location_key", "country_code", "currency", "job_id",
+                 "company_key", "country_name", "area_level_2", "area_level_3", "area_level_4",
+                 "is_salary_predicted", "date_key"]]
+    + [_values_branch("stg_postings", "granularity_level", "staged", "1, 2, 3, 4"),
+       _values_branch("stg_postings", "currency", "staged", "'GBP', 'UNKNOWN'"),
+       _values_branch("stg_postings", "contract_time", "staged", "'full_time', 'part_time'"),
+       _values_branch("stg_postings", "contract_type", "staged", "'permanent', 'contract'"),
+       _orphans_branch("stg_postings", "category_tag", "staged", "pulls", "category_tag")]
+))
+
+DIMENSION_CHECKS_SQL = f"""
+with s as ({STAGED_POSTINGS_SQL}),
+pulls as ({CATEGORY_PULLS_SQL}),
+categories as ({CATEGORY_DIMENSION_SQL}),
+companies as (select company_key, max(company_name) as company_name from s group by 1),
+locations as ({LOCATION_DIMENSION_SQL})
+""" + _checked(" union all ".join([
+    _unique_branch("dim_category", "category_key", "categories"),
+    _null_branch("dim_category", "category_key", "categories"),
+    _null_branch("dim_category", "tag_type", "categories"),
+    _values_branch("dim_category", "tag_type", "categories",
+                   "'Occupation', 'Career stage', 'Contract type', 'Employer type', 'Residual'"),
+    _orphans_branch("dim_category", "category_key", "categories", "pulls", "category_tag"),
+    _unique_branch("dim_company", "company_key", "companies"),
+    _null_branch("dim_company", "company_key", "companies"),
+    _null_branch("dim_company", "company_name", "companies", f"company_key <> '{UNKNOWN}'"),
+    _orphans_branch("dim_company", "company_key", "companies", "s", "company_key"),
+    _unique_branch("dim_location", "location_key", "locations"),
+    _null_branch("dim_location", "location_key", "locations"),
+    _null_branch("dim_location", "location_path", "locations"),
+]))
