@@ -735,6 +735,19 @@ ranked as (select rank() over (order by postings desc)::int as rank, * from coun
 select rank, company_key, company_name, postings from ranked where rank <= 20
 """
 
+# Instant of an ISO-8601 posting time held in column ``t`` (already cleaned):
+# a date alone is midnight UTC, a time without offset is UTC, other text none.
+_POSTING_TIME_SQL = f"""
+try_cast(
+    case when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}') then t || 'T00:00:00Z'
+         when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?')
+             then t || 'Z'
+         when regexp_full_match(
+             t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)')
+             then t end
+    as timestamptz)
+"""
+
 # The staged postings restated in SQL: the cleaned columns, the flattened place
 # array (a JSON array of names, broadest first) and the instant and UTC day of
 # an ISO-8601 posting time (a date alone is midnight UTC, a time without offset
@@ -775,14 +788,7 @@ STAGED_POSTINGS_SQL = f"""
                nullif(trim(json_extract_string(area, '$[1]')), '') as l2,
                nullif(trim(json_extract_string(area, '$[2]')), '') as l3,
                nullif(trim(json_extract_string(area, '$[3]')), '') as l4,
-               try_cast(
-                   case when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}') then t || 'T00:00:00Z'
-                        when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?')
-                            then t || 'Z'
-                        when regexp_full_match(
-                            t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)')
-                            then t end
-                   as timestamptz) as posted_at
+               {_POSTING_TIME_SQL} as posted_at
         from (
             select *, nullif(trim(created), '') as t,
                    case when json_type(try_cast(nullif(trim(location_area), '') as json)) = 'ARRAY'
@@ -1177,3 +1183,12 @@ left join companies c on c.company_key = s.company_key
 left join locations l on l.location_key = s.location_key
 left join calendar d on d.date_key = s.posted_date_key
 """
+
+SEARCH_SCOPE_SQL = f"""
+select * exclude (t)
+from (select *, nullif(trim(created), '') as t from raw_postings)
+where country in (select country_code from search_countries)
+  and json_extract_string(try_cast(search_params as json), '$.category') in (select tag from search_categories)
+  and {_POSTING_TIME_SQL}
+      between timestamptz '{DEFAULT_AS_OF - dt.timedelta(days=MAX_DAYS_OLD)}' and timestamptz '{DEFAULT_AS_OF}'
+"""
