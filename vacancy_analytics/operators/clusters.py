@@ -59,3 +59,35 @@ def repost_clusters(raw: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         "job_id", F.col("label").alias("cluster_id"), "cluster_size"
     )
+
+
+# Reference statement of repost_clusters in DuckDB SQL over the stored rows
+# (registered as a view under its name): every pair sharing a group is an
+# edge, and a recursive closure finds each row's reachable rows.  It emits all
+# pairs, so it only serves as a brute-force check on small tables.  DuckDB's
+# trim() strips the same space characters as clean().
+REPOST_CLUSTERS_SQL = f"""
+with recursive cleaned as (
+    select job_id, redirect_url,
+           coalesce(lower(translate(nullif(trim(company), ''), 'İΣ', 'iσ')), '{UNKNOWN}') as company_key,
+           nullif(trim(title), '') as title, nullif(trim(description), '') as description
+    from raw_postings
+),
+members as (
+    select job_id, 'u' || redirect_url as grp from cleaned where redirect_url is not null
+    union all
+    select job_id, 'c' || to_json([company_key, title, description])::varchar from cleaned
+    where company_key <> '{UNKNOWN}' and title is not null and description is not null
+),
+edges as (
+    select distinct a.job_id as src, b.job_id as dst
+    from members a join members b on a.grp = b.grp and a.job_id <> b.job_id
+),
+reach(job_id, other) as (
+    select distinct src, src from edges
+    union
+    select r.job_id, e.dst from reach r join edges e on e.src = r.other
+),
+labels as (select job_id, min(other) as cluster_id, count(distinct other) as cluster_size from reach group by 1)
+select job_id, cluster_id, cluster_size::bigint as cluster_size from labels
+"""
