@@ -165,3 +165,29 @@ def test_clean_and_company_key(spark):
     df = spark.createDataFrame([(c[0],) for c in cases], "s string")
     got = df.select(clean("s").alias("c")).select("c", company_key(F.col("c")).alias("k")).collect()
     assert [(r.c, r.k) for r in got] == [(c[1], c[2]) for c in cases]
+
+
+def test_disclosure_change_by_company(spark):
+    from vacancy_analytics.operators import reports
+
+    june = dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc)
+    august = dt.datetime(2026, 8, 5, tzinfo=dt.timezone.utc)
+    # 23:30 at UTC-2 on 30 June is 01:30 UTC on 1 July.
+    july_by_utc = dt.datetime(2026, 6, 30, 23, 30, tzinfo=dt.timezone(dt.timedelta(hours=-2)))
+    rows = [
+        row(job_id="a1", company="Acme", ingested_at=june, salary_is_predicted="0"),
+        row(job_id="a2", company=" ACME ", ingested_at=june, salary_is_predicted="1"),
+        row(job_id="a3", company="Acme", ingested_at=august, salary_is_predicted="0"),
+        row(job_id="b1", company="Beta", ingested_at=june),
+        row(job_id="g1", company="Gamma", ingested_at=june, salary_is_predicted="1"),
+        row(job_id="g2", company="Gamma", ingested_at=july_by_utc, salary_is_predicted=" "),
+        row(job_id="u1", company="  ", ingested_at=june),
+        row(job_id="u2", company=None, ingested_at=august),
+    ]
+    got = {r["company_key"]: r for r in reports.disclosure_change_by_company(_w(spark, rows).fct_postings).collect()}
+    assert set(got) == {"acme", "gamma"}
+    acme = got["acme"]
+    assert (acme.load_months, acme.first_month, acme.first_postings, acme.first_rate) == (2, dt.date(2026, 6, 1), 2, 0.5)
+    assert (acme.last_month, acme.last_postings, acme.last_rate, acme.rate_change) == (dt.date(2026, 8, 1), 1, 1.0, 0.5)
+    gamma = got["gamma"]
+    assert (gamma.first_rate, gamma.last_month, gamma.last_rate, gamma.rate_change) == (0.0, dt.date(2026, 7, 1), None, None)

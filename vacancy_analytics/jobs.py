@@ -237,6 +237,11 @@ def disclosure_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.disclosure_by_weekday(w.fct_postings, w.dim_date)
 
 
+def disclosure_change_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change in each employer's disclosure share between its first and latest load month."""
+    return reports.disclosure_change_by_company(_w(spark, base_dir).fct_postings)
+
+
 def disclosure_by_ingest_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Disclosure per load day."""
     return reports.disclosure_by_ingest_day(_w(spark, base_dir).fct_postings)

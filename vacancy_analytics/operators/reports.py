@@ -434,6 +434,47 @@ def approx_distinct_companies_by_category(fct: DataFrame, rsd: float = 0.01) ->
     return fct.groupBy("category_key").agg(F.approx_count_distinct(key, rsd).alias("companies"))
 
 
+def disclosure_change_by_company(fct: DataFrame) -> DataFrame:
+    """Per employer, the disclosure share of its first and latest UTC load month and the change.
+
+    Shows which employers started or stopped giving salaries.  Facts are
+    first reduced per (employer, month); the per-employer step picks the
+    first and the latest month with ``min_by``/``max_by``, both combined
+    map-side, so an employer holding a large share of the rows never gathers
+    them in one task.  Postings without an employer or a load time are left
+    out, and so are employers loaded in one month only.  A rate is disclosed
+    over non-NULL flags, NULL when there are none.
+    """
+    flag = F.col("is_salary_disclosed").cast("int")
+    month = F.to_date(F.date_trunc("month", F.col("ingested_at_utc")))
+    per_month = (
+        fct.where((F.col("company_key") != UNKNOWN) & F.col("ingested_at_utc").isNotNull())
+        .groupBy("company_key", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count(flag).alias("m"), F.sum(flag).alias("d"))
+    )
+    stats = F.struct("month", "n", "m", "d")
+    per_company = per_month.groupBy("company_key").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.min_by(stats, F.col("month")).alias("f"),
+        F.max_by(stats, F.col("month")).alias("l"),
+    )
+
+    def rate(side: str) -> Column:
+        return F.try_divide(F.col(f"{side}.d").cast("double"), F.col(f"{side}.m").cast("double"))
+
+    return per_company.where(F.col("months") >= 2).select(
+        "company_key",
+        F.col("months").cast("long").alias("load_months"),
+        F.col("f.month").alias("first_month"),
+        F.col("f.n").cast("long").alias("first_postings"),
+        rate("f").alias("first_rate"),
+        F.col("l.month").alias("last_month"),
+        F.col("l.n").cast("long").alias("last_postings"),
+        rate("l").alias("last_rate"),
+        (rate("l") - rate("f")).alias("rate_change"),
+    )
+
+
 def company_name_variants(raw: DataFrame) -> DataFrame:
     """Per employer key, the distinct raw spellings of its name (when more than one)."""
     name = clean("company")
@@ -1192,3 +1233,35 @@ where country in (select country_code from search_countries)
   and {_POSTING_TIME_SQL}
       between timestamptz '{DEFAULT_AS_OF - dt.timedelta(days=MAX_DAYS_OLD)}' and timestamptz '{DEFAULT_AS_OF}'
 """
+
+DISCLOSURE_CHANGE_BY_COMPANY_SQL = f"""
+with s as ({STAGED_POSTINGS_SQL}),
+months as (
+    select company_key, date_trunc('month', timezone('UTC', ingested_at))::date as month,
+           count(*) as n, count(is_salary_disclosed) as m,
+           count(*) filter (where is_salary_disclosed) as d
+    from s
+    where company_key <> '{UNKNOWN}' and ingested_at is not null
+    group by 1, 2
+),
+ranked as (
+    select *, case when m > 0 then d::double / m end as rate,
+           row_number() over (partition by company_key order by month) as from_first,
+           row_number() over (partition by company_key order by month desc) as from_last,
+           count(*) over (partition by company_key) as months_loaded
+    from months
+),
+ends as (
+    select company_key, max(months_loaded)::bigint as load_months,
+           max(month) filter (where from_first = 1) as first_month,
+           max(n) filter (where from_first = 1)::bigint as first_postings,
+           max(rate) filter (where from_first = 1) as first_rate,
+           max(month) filter (where from_last = 1) as last_month,
+           max(n) filter (where from_last = 1)::bigint as last_postings,
+           max(rate) filter (where from_last = 1) as last_rate
+    from ranked
+    where months_loaded >= 2
+    group by 1
+)
+select *, last_rate - first_rate as rate_change from ends
+"""
