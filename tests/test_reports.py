@@ -162,3 +162,15 @@ def test_scope_filter(spark):
         raw_df(spark, rows), countries, categories_df(spark), as_of=dt.datetime(2027, 5, 1, tzinfo=dt.timezone.utc)
     )
     assert sorted(r.job_id for r in out.collect()) == ["1", "4"]
+
+
+def test_salary_band_by_location_depth_against_pandas(w):
+    got = {r["granularity_level"]: tuple(r)[1:] for r in reports.salary_band_by_location_depth(w.stg_postings).collect()}
+    stg = w.stg_postings.select("granularity_level", "salary_min", "salary_max").toPandas()
+    stg["mid"] = (stg["salary_min"] + stg["salary_max"]) / 2.0
+    expected = {}
+    for level, g in stg.dropna(subset=["mid"]).groupby("granularity_level"):
+        xs = sorted(g["mid"])
+        n = len(xs)
+        expected[level] = (n, *[xs[max(math.ceil(q * n), 1) - 1] for q in (0.25, 0.5, 0.75)])
+    assert got == expected

@@ -271,6 +271,11 @@ def approx_salary_quantiles_by_category(spark: SparkSession, base_dir: str) -> D
     return reports.approx_salary_quantiles_by_category(_w(spark, base_dir).fct_postings)
 
 
+def salary_band_by_location_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact salary midpoint quartiles by the number of place levels of the location."""
+    return reports.salary_band_by_location_depth(_w(spark, base_dir).stg_postings)
+
+
 def salary_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean salary midpoint per country and broad region."""
     return reports.salary_by_region(_w(spark, base_dir).stg_postings)

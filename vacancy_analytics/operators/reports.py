@@ -30,6 +30,7 @@ from vacancy_analytics.functions import (
     parse_posting_time,
     predicted_flag,
     requested_category,
+    salary_mid,
 )
 from vacancy_analytics.operators.marts import classify_categories, disclosure_counts
 
@@ -163,30 +164,41 @@ def salary_stats_by_category(fct: DataFrame) -> DataFrame:
     )
 
 
-def salary_quantiles_by_category(fct: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
-    """Exact quartiles of salary midpoints per category.
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact quantiles of ``value`` per group of ``keys``, NULL values left out.
 
-    The q-quantile is the value at rank ceil(q * n).  Rows are first reduced
-    to (category, value, count), then a running count over the sorted
-    distinct values finds each rank; the sort spills to disk if a category
-    is huge, and no group is held in memory at once.
+    The q-quantile is the value at rank ceil(q * n) (rank 1 when q * n < 1).
+    Rows are first reduced to (keys, value, count), combined map-side, then a
+    running count over the sorted distinct values finds each rank; a group's
+    window holds its distinct values only, and the sort spills to disk if
+    they are many.  Columns: the keys, ``n`` and one ``pNN`` per quantile.
     """
-    vals = (
-        fct.where(F.col("salary_mid").isNotNull())
-        .groupBy("category_key", "salary_mid")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    by_cat = Window.partitionBy("category_key")
-    running = by_cat.orderBy("salary_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = vals.withColumn("cum", F.sum("c").over(running)).withColumn("n", F.sum("c").over(by_cat))
+    vals = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+    by_group = Window.partitionBy(*keys)
+    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = vals.withColumn("cum", F.sum("c").over(running)).withColumn("n", F.sum("c").over(by_group))
     names = [f"p{int(round(q * 100))}" for q in quantiles]
     aggs = [F.max("n").alias("n")]
     for q, name in zip(quantiles, names):
         target = F.greatest(F.ceil(F.lit(q) * F.col("n")), F.lit(1))
-        aggs.append(F.min(F.when(F.col("cum") >= target, F.col("salary_mid"))).alias(name))
-    return ranked.groupBy("category_key").agg(*aggs).select(
-        "category_key", F.col("n").cast("long").alias("n"), *names
-    )
+        aggs.append(F.min(F.when(F.col("cum") >= target, F.col(value))).alias(name))
+    return ranked.groupBy(*keys).agg(*aggs).select(*keys, F.col("n").cast("long").alias("n"), *names)
+
+
+def salary_quantiles_by_category(fct: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact quartiles of salary midpoints per category."""
+    return exact_quantiles(fct, ["category_key"], "salary_mid", quantiles)
+
+
+def salary_band_by_location_depth(stg: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact salary midpoint quartiles by how many place levels a posting's location gives.
+
+    Shows whether adverts with vague locations (country only, or none) pay
+    differently from precisely placed ones.
+    """
+    mid = salary_mid(F.col("salary_min"), F.col("salary_max"))
+    rows = stg.select("granularity_level", mid.alias("salary_mid"))
+    return exact_quantiles(rows, ["granularity_level"], "salary_mid", quantiles)
 
 
 def approx_salary_quantiles_by_category(fct: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -1265,3 +1277,19 @@ ends as (
 )
 select *, last_rate - first_rate as rate_change from ends
 """
+
+SALARY_BAND_BY_LOCATION_DEPTH_SQL = f"""
+with s as ({STAGED_POSTINGS_SQL}),
+ranked as (
+    select granularity_level, salary_mid,
+           row_number() over (partition by granularity_level order by salary_mid) as r,
+           count(*) over (partition by granularity_level) as n
+    from s where salary_mid is not null
+)
+select granularity_level, max(n)::bigint as n,
+       max(salary_mid) filter (where r = greatest(ceil(0.25 * n), 1))::double as p25,
+       max(salary_mid) filter (where r = greatest(ceil(0.5 * n), 1))::double as p50,
+       max(salary_mid) filter (where r = greatest(ceil(0.75 * n), 1))::double as p75
+from ranked
+group by 1
+"""
