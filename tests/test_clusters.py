@@ -96,3 +96,28 @@ def test_matches_union_find_on_tables(spark, name):
     df = spark.read.schema(RAW_POSTINGS).parquet(f"{folder}/raw_postings.parquet")
     got = {r.job_id: (r.cluster_id, r.cluster_size) for r in repost_clusters(df).collect()}
     assert got == brute_force(rows)
+
+
+def test_repost_lag_on_hand_made_rows(spark):
+    import datetime as dt
+
+    from tests.rows import raw_df, row
+    from vacancy_analytics.operators.clusters import repost_lag
+
+    url = "https://example.com/same-ad"
+    rows = [
+        row(job_id="r3", description="text r3", redirect_url=url, created="2026-06-11T12:00:00Z"),
+        row(job_id="r1", description="text r1", redirect_url=url, created="2026-06-01T12:00:00+02:00"),
+        row(job_id="r2", description="text r2", redirect_url=url, created="2026-06-20", salary_max=45000.0),
+        row(job_id="r4", description="text r4", redirect_url=url, created="not a time", salary_min=None),
+        row(job_id="s1", description="text s1", redirect_url="https://example.com/alone", created="2026-06-01"),
+    ]
+    raw = raw_df(spark, rows)
+    got = repost_lag(raw, repost_clusters(raw)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.cluster_id, r.cluster_size, r.first_job_id, r.reposts) == ("r1", 4, "r1", 3)
+    assert r.first_posted_at_utc == dt.datetime(2026, 6, 1, 10, 0)
+    # r3 is 10 days and 2 hours later, r2 18 days and 14 hours later, r4 has no time.
+    assert (r.mean_lag_days, r.max_lag_days) == (14.0, 18)
+    assert (r.salary_changed, r.salary_changed_share) == (2, 2 / 3)

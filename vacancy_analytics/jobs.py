@@ -401,6 +401,14 @@ def repost_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return clusters(read_table(spark, base_dir, "raw_postings"))
 
 
+def repost_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repost cluster, the delay of reposts after the first posting and the share changing the salary."""
+    from vacancy_analytics.operators import clusters
+
+    raw = read_table(spark, base_dir, "raw_postings")
+    return clusters.repost_lag(raw, clusters.repost_clusters(raw))
+
+
 def dim_company_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dated versions of each employer's representative name across load days."""
     from vacancy_analytics.operators.history import company_history

@@ -790,7 +790,7 @@ select rank, company_key, company_name, postings from ranked where rank <= 20
 
 # Instant of an ISO-8601 posting time held in column ``t`` (already cleaned):
 # a date alone is midnight UTC, a time without offset is UTC, other text none.
-_POSTING_TIME_SQL = f"""
+POSTING_TIME_SQL = f"""
 try_cast(
     case when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}') then t || 'T00:00:00Z'
          when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?')
@@ -841,7 +841,7 @@ STAGED_POSTINGS_SQL = f"""
                nullif(trim(json_extract_string(area, '$[1]')), '') as l2,
                nullif(trim(json_extract_string(area, '$[2]')), '') as l3,
                nullif(trim(json_extract_string(area, '$[3]')), '') as l4,
-               {_POSTING_TIME_SQL} as posted_at
+               {POSTING_TIME_SQL} as posted_at
         from (
             select *, nullif(trim(created), '') as t,
                    case when json_type(try_cast(nullif(trim(location_area), '') as json)) = 'ARRAY'
@@ -1242,7 +1242,7 @@ select * exclude (t)
 from (select *, nullif(trim(created), '') as t from raw_postings)
 where country in (select country_code from search_countries)
   and json_extract_string(try_cast(search_params as json), '$.category') in (select tag from search_categories)
-  and {_POSTING_TIME_SQL}
+  and {POSTING_TIME_SQL}
       between timestamptz '{DEFAULT_AS_OF - dt.timedelta(days=MAX_DAYS_OLD)}' and timestamptz '{DEFAULT_AS_OF}'
 """
 
