@@ -81,7 +81,7 @@ def test_disclosure_overall(w, fct):
     r = reports.disclosure_overall(w.fct_postings).first()
     pred = fct.is_salary_predicted
     assert (r.postings, r.disclosed, r.predicted, r.unknown_flag) == (
-        len(fct), int((~pred.fillna(True).astype(bool)).sum()), int(pred.fillna(False).astype(bool).sum()), int(pred.isna().sum())
+        len(fct), int(pred.eq(False).sum()), int(pred.eq(True).sum()), int(pred.isna().sum())
     )
 
 
