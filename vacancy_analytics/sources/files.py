@@ -41,6 +41,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def delete(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder that the calling job made in the same run."""
+    p, fs = _fs(spark, path)
+    return bool(fs.delete(p, True))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (overwriting)."""
     p, fs = _fs(spark, path)
