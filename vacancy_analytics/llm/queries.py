@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancy_analytics.llm import exact_dedup, sharding, simhash
+from vacancy_analytics.llm import (
+    exact_dedup,
+    language_id,
+    nearest,
+    packing,
+    pieces,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    web_archive,
+)
+from vacancy_analytics.llm.folds import is_held_out
 from vacancy_analytics.sources.tables import table_path
 
 
@@ -35,3 +47,46 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_file_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents written as compressed token files and read back."""
+    return token_files.token_report(_table(spark, base_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1,024 tokens."""
+    return packing.packing_report(_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The predicted language of every document, and whether its own label was held out."""
+    found = language_id.identify_languages(_table(spark, base_dir, "documents"))
+    return found.select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("language.lang").alias("lang_pred"),
+        F.col("language.score").alias("score"), F.col("language.rejected").alias("rejected"),
+    )
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether its own label was held out."""
+    scored = toxicity.score_toxicity(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+    return scored.select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written as seekable web archives and read back."""
+    return web_archive.archive_report(_table(spark, base_dir, "pages"), date="2027-01-01T00:00:00Z")
+
+
+def text_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents encoded into pieces of the most probable split, and decoded again."""
+    return pieces.piece_report(_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth vector."""
+    return nearest.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
