@@ -11,6 +11,13 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, in the form that file libraries outside Spark also read."""
+    p, fs = _fs(spark, path)
+    uri = fs.makeQualified(p).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file:///") else uri
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
