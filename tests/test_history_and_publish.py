@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.rows import categories_df, clean_set, countries_seed_df, raw_df, row
-from vacancy_analytics.operators.history import company_history, merge_company_history
+from vacancy_analytics.operators.history import company_history, daily_company_names, merge_daily_names, versions_from_days
 from vacancy_analytics.plans.publish import publish_warehouse
 from vacancy_analytics.plans.refresh import read_fact_table, refresh_fact, update_company_history
 from vacancy_analytics.plans.warehouse import Warehouse
@@ -50,8 +50,8 @@ def test_merging_loads_in_order_equals_full_history(spark):
         update_company_history(spark, load, target)
     merged = sorted(map(tuple, read_published(spark, target).collect()))
     assert merged == sorted(map(tuple, company_history(raw_df(spark, rows)).collect()))
-    stepwise = company_history(raw_df(spark, rows[:3]))
-    again = merge_company_history(stepwise, raw_df(spark, rows[3:]))
+    first, rest = (daily_company_names(raw_df(spark, part)) for part in (rows[:1], rows[1:]))  # one day in two loads
+    again = versions_from_days(merge_daily_names(first, rest))
     assert sorted(map(tuple, again.collect())) == merged
 
 

@@ -23,7 +23,7 @@ def test_classifier_learns_category_words(spark):
         words = WORDS[tag]
         rows.append(row(job_id=f"{i:05d}", category_tag=tag, title=f"{words[i % 4]} role", description=f"{words[(i + 1) % 4]} team"))
     rows.append(row(job_id="99999", category_tag=None, title="software developer", description="cloud"))
-    out = title_category_classifier(raw_df(spark, rows)).cache()
+    out = title_category_classifier(raw_df(spark, rows), evaluation=True).cache()
     held = out.where(F.col("split") == "held_out")
     accuracy = held.where(F.col("category_tag") == F.col("predicted_category")).count() / held.count()
     assert held.count() > 50 and accuracy > 0.9

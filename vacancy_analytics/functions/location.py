@@ -6,18 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacancy_analytics.config import NULL_KEY_PART, UNKNOWN
-from vacancy_analytics.functions.text import clean
+from vacancy_analytics.functions.text import clean, json_document
 
 
-def parse_area(location_area: Column) -> Column:
+def parse_area(location_area: Column, strict: bool = True) -> Column:
     """Place names, broadest first, parsed from JSON text.
 
     Blank text and JSON that is not an array give NULL.  Text that is not JSON
-    at all fails the job, so damaged input is never silently dropped.
+    at all fails the job, so damaged input is never silently dropped; if not
+    ``strict`` it gives NULL.
     """
     text = clean(location_area)
     parsed = F.from_json(text, "array<string>")
-    invalid = parsed.isNull() & text.isNotNull() & F.try_parse_json(text).isNull()
+    invalid = text.isNotNull() & json_document(text).isNull()
+    if not strict:
+        return F.when(~invalid, parsed)
     return F.when(invalid, F.raise_error(F.concat(F.lit("location_area is not JSON: "), text)).cast("array<string>")).otherwise(parsed)
 
 

@@ -9,9 +9,9 @@ from vacancy_analytics.config import SPACES, UNKNOWN
 
 # A posting time must start with a full calendar date; an optional time of day
 # and an optional offset may follow.  Anything else has no posting time.
-_ISO_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
-_ISO_DATE_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+_ISO_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
+_ISO_DATE_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -65,13 +65,26 @@ def date_key(day: Column) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
 
 
-def predicted_flag(raw_flag: Column | str) -> Column:
-    """Salary-estimated flag: '1' true, '0' false, blank NULL; other text fails the job."""
+def json_document(text: Column) -> Column:
+    """The value of a text that is exactly one JSON value, at path ``$.v``; NULL for any other text.
+
+    The parser stops at the end of the first value, so the text is read inside a
+    list and inside an object: whatever follows the value breaks one of the two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(listed.isNotNull(), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))))
+
+
+def predicted_flag(raw_flag: Column | str, strict: bool = True) -> Column:
+    """Salary-estimated flag: '1' true, '0' false, blank NULL.
+
+    Other text fails the job, or gives NULL if not ``strict``.
+    """
     flag = clean(raw_flag)
     return (
         F.when(flag == "1", F.lit(True))
         .when(flag == "0", F.lit(False))
-        .when(flag.isNull(), F.lit(None).cast("boolean"))
+        .when(flag.isNull() | F.lit(not strict), F.lit(None).cast("boolean"))
         .otherwise(
             F.raise_error(F.concat(F.lit("salary_is_predicted is neither 0 nor 1: "), flag)).cast("boolean")
         )

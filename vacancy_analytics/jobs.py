@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancy_analytics.operators import ingest, quality, reports
 from vacancy_analytics.plans.warehouse import Warehouse
+from vacancy_analytics.sources.scratch import Scratch
 from vacancy_analytics.sources.tables import read_table
 
 
@@ -146,7 +147,7 @@ def filter_search_scope(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, base_dir: str, checks) -> DataFrame:
-    w = _w(spark, base_dir)
+    w = _w(spark, base_dir).for_checks(Scratch(spark, "checks"))
     rels = {"raw_postings": w.raw, **w.relations()}
     return quality.results_only(quality.evaluate(checks, rels))
 

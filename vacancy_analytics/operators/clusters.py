@@ -3,11 +3,8 @@
 Two stored rows are linked when their ``redirect_url`` texts are equal, or
 when employer key, cleaned title and cleaned description are all present
 and equal.  Rows sharing a value form a *group*; instead of emitting every
-pair inside a group, each row points at its groups and labels flow
-row -> group -> row.  Every round is two aggregations (``min`` per group,
-``min`` per row), combined map-side before their shuffles, and the labels
-are checkpointed each round so lineage stays short.  The loop ends when no
-label changes, which gives every row the least advert id of its component.
+pair inside a group, each row is linked to the group's least advert id.  The
+components of these links are the clusters, named by their least advert id.
 """
 
 from __future__ import annotations
@@ -17,14 +14,15 @@ from pyspark.sql import functions as F
 
 from vacancy_analytics.config import UNKNOWN
 from vacancy_analytics.functions import clean, company_key, parse_posting_time, utc_wall_clock
+from vacancy_analytics.operators.components import connected_components
 from vacancy_analytics.operators.reports import POSTING_TIME_SQL
-from vacancy_analytics.sources.checkpoints import cut_lineage
+from vacancy_analytics.sources.scratch import Scratch
 
 _MICROS_PER_DAY = 86_400_000_000
 
 
 def link_groups(raw: DataFrame) -> DataFrame:
-    """(job_id, group) memberships of every group holding two or more rows."""
+    """(job_id, group) memberships of all rows."""
     key = company_key(clean("company"))
     title, desc = clean("title"), clean("description")
     url_group = F.when(F.col("redirect_url").isNotNull(), F.concat(F.lit("u"), F.col("redirect_url")))
@@ -35,29 +33,24 @@ def link_groups(raw: DataFrame) -> DataFrame:
     members = raw.select(
         "job_id", F.explode(F.array_compact(F.array(url_group, content_group))).alias("grp")
     )
-    sizes = members.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    return members.join(sizes.select("grp"), "grp")
-
-
-def propagate_min_labels(members: DataFrame) -> DataFrame:
-    """(job_id, label): the least job_id reachable through shared groups."""
-    members = cut_lineage(members.select("job_id", "grp"))
-    labels = cut_lineage(members.groupBy("job_id").agg(F.min("job_id").alias("label")))
-    while True:
-        group_min = members.join(labels, "job_id").groupBy("grp").agg(F.min("label").alias("g"))
-        pulled = members.join(group_min, "grp").groupBy("job_id").agg(F.min("g").alias("new"))
-        step = labels.join(pulled, "job_id").select(
-            "job_id", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("moved")
-        )
-        step = cut_lineage(step)
-        if step.where(F.col("moved")).limit(1).count() == 0:
-            return step.select("job_id", "label")
-        labels = step.select("job_id", "label")
+    return members
+
+
+def cluster_labels(raw: DataFrame) -> DataFrame:
+    """(job_id, label) of every row that shares a group: the least job_id reachable through groups."""
+    scratch = Scratch(raw.sparkSession, "repost-clusters")
+    members = scratch.store(link_groups(raw), "members")
+    groups = members.groupBy("grp").agg(F.min("job_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    shared = scratch.store(groups.where("n >= 2").select("grp", "first"), "groups")
+    links = scratch.store(members.join(shared, "grp").select("job_id", "first").distinct(), "links")
+    roots = connected_components(links.select(F.col("job_id").alias("src"), F.col("first").alias("dst")), scratch)
+    rows = links.select("job_id").distinct().join(roots.withColumnRenamed("node", "job_id"), "job_id", "left")
+    return scratch.store(rows.select("job_id", F.coalesce("root", "job_id").alias("label")), "labels")
 
 
 def repost_clusters(raw: DataFrame) -> DataFrame:
     """One row per stored row in a cluster of two or more: job_id, cluster_id, cluster_size."""
-    labels = propagate_min_labels(link_groups(raw))
+    labels = cluster_labels(raw)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "job_id", F.col("label").alias("cluster_id"), "cluster_size"

@@ -44,18 +44,9 @@ def company_history(raw: DataFrame) -> DataFrame:
     return versions_from_days(daily_company_names(raw))
 
 
-def merge_company_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Merge one new load into a stored history, closing versions whose name changed.
-
-    Stored versions stand for their first day; the new load adds its own
-    days.  Loads are expected in date order: a day already in the history is
-    combined with the stored name by the same greatest-name rule.
-    """
-    stored_points = history.select("company_key", F.col("valid_from").alias("day"), "company_name")
-    points = stored_points.unionByName(daily_company_names(new_raw)).groupBy("company_key", "day").agg(
-        F.max("company_name").alias("company_name")
-    )
-    return versions_from_days(points)
+def merge_daily_names(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Names per employer and day of two sets of loads, by the same greatest-name rule."""
+    return stored.unionByName(new).groupBy("company_key", "day").agg(F.max("company_name").alias("company_name"))
 
 
 # Reference statement of the full history in DuckDB SQL over the stored rows

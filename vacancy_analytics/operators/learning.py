@@ -112,18 +112,18 @@ def classifier_pipeline(smoothing: float = 0.5) -> Pipeline:
     return Pipeline(stages=[tokens, tf, idf, label, nb])
 
 
-def title_category_classifier(raw: DataFrame) -> DataFrame:
+def title_category_classifier(raw: DataFrame, evaluation: bool = False) -> DataFrame:
     """Predicted category of every stored posting from its title and description.
 
-    Trains on labelled postings outside the held-out share; every posting is
-    scored, with ``split`` telling training, held-out and unlabelled rows
-    apart.
+    Trains on all labelled postings.  With ``evaluation`` a fifth of them is held out, to
+    measure accuracy on unseen postings.  Every posting is scored, with ``split``
+    telling training, held-out and unlabelled rows apart.
     """
     text = F.concat_ws(" ", F.coalesce(F.col("title"), F.lit("")), F.coalesce(F.col("description"), F.lit("")))
     frame = raw.select("job_id", clean("category_tag").alias("category_tag"), text.alias("text"))
     split = (
         F.when(F.col("category_tag").isNull(), F.lit("unlabelled"))
-        .when(held_out(F.col("job_id")), F.lit("held_out"))
+        .when(held_out(F.col("job_id")) & F.lit(evaluation), F.lit("held_out"))
         .otherwise(F.lit("train"))
     )
     frame = frame.withColumn("split", split)

@@ -27,7 +27,6 @@ from vacancy_analytics.config import TAG_TYPES, UNKNOWN
 from vacancy_analytics.operators.marts import CATEGORY_PULLS_SQL
 from vacancy_analytics.operators.reports import (
     CATEGORY_DIMENSION_SQL,
-    LOCATION_DIMENSION_SQL,
     STAGED_POSTINGS_SQL,
 )
 from vacancy_analytics.schemas import CHECK_RESULT
@@ -113,7 +112,8 @@ def _aggregate(check: Check, df: DataFrame) -> Column:
     if check.kind == "accepted_values":
         c = F.col(check.column)
         allowed = [F.lit(v).cast(df.schema[check.column].dataType) for v in check.values]
-        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(*allowed), c))
+        scope = check.where() if check.where is not None else F.lit(True)
+        return F.count_distinct(F.when(scope & c.isNotNull() & ~c.isin(*allowed), c))
     return F.count_if(_row_violation(check))
 
 
@@ -130,15 +130,12 @@ def _result(df: DataFrame, check: Check) -> DataFrame:
 
 def _set_level(check: Check, relations: dict[str, DataFrame]) -> DataFrame:
     df = relations[check.relation]
+    if check.where is not None:
+        df = df.where(check.where())
     if check.kind == "unique":
         c = F.col(check.column)
         repeated = df.where(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         return repeated.agg(F.count(F.lit(1)).alias("failures"))
-    if check.kind == "accepted_values":
-        c = F.col(check.column)
-        dtype = df.schema[check.column].dataType
-        allowed = [F.lit(v).cast(dtype) for v in check.values]
-        return df.agg(F.count_distinct(F.when(c.isNotNull() & ~c.isin(*allowed), c)).alias("failures"))
     if check.kind == "relationships":
         parent = relations[check.parent].select(F.col(check.parent_column).alias("_parent_key")).distinct()
         child = df.select(F.col(check.column).alias("_child_key")).where(F.col("_child_key").isNotNull())
@@ -303,19 +300,6 @@ def all_checks() -> list[Check]:
     )
 
 
-# Reference statement of the country lookup check in DuckDB SQL over the input
-# tables (registered as views under their names).
-COUNTRY_MAPPING_SQL = f"""
-with locations as ({LOCATION_DIMENSION_SQL})
-select country_code, country_name
-from locations l
-where country_code is not null
-  and not exists (
-      select 1 from country_codes c
-      where c.country_code = l.country_code and c.country_name = l.country_name)
-"""
-
-
 # Reference statements of the declared checks in DuckDB SQL, one union branch
 # per assertion: (relation, check_kind, column_name, failures).
 def _checked(branches: str) -> str:
@@ -393,25 +377,3 @@ pulls as ({CATEGORY_PULLS_SQL})
        _values_branch("stg_postings", "contract_type", "staged", "'permanent', 'contract'"),
        _orphans_branch("stg_postings", "category_tag", "staged", "pulls", "category_tag")]
 ))
-
-DIMENSION_CHECKS_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-pulls as ({CATEGORY_PULLS_SQL}),
-categories as ({CATEGORY_DIMENSION_SQL}),
-companies as (select company_key, max(company_name) as company_name from s group by 1),
-locations as ({LOCATION_DIMENSION_SQL})
-""" + _checked(" union all ".join([
-    _unique_branch("dim_category", "category_key", "categories"),
-    _null_branch("dim_category", "category_key", "categories"),
-    _null_branch("dim_category", "tag_type", "categories"),
-    _values_branch("dim_category", "tag_type", "categories",
-                   "'Occupation', 'Career stage', 'Contract type', 'Employer type', 'Residual'"),
-    _orphans_branch("dim_category", "category_key", "categories", "pulls", "category_tag"),
-    _unique_branch("dim_company", "company_key", "companies"),
-    _null_branch("dim_company", "company_key", "companies"),
-    _null_branch("dim_company", "company_name", "companies", f"company_key <> '{UNKNOWN}'"),
-    _orphans_branch("dim_company", "company_key", "companies", "s", "company_key"),
-    _unique_branch("dim_location", "location_key", "locations"),
-    _null_branch("dim_location", "location_key", "locations"),
-    _null_branch("dim_location", "location_path", "locations"),
-]))

@@ -41,11 +41,14 @@ def currency(country_code) -> F.Column:
     return expr.otherwise(F.lit("UNKNOWN"))
 
 
-def stg_postings(raw: DataFrame) -> DataFrame:
-    """The 26-column staged posting relation, one row per raw row."""
+def stg_postings(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """The 26-column staged posting relation, one row per raw row.
+
+    An unreadable salary flag or place list fails the job, or is NULL if not ``strict``.
+    """
     parsed = raw.select(
         "*",
-        parse_area(F.col("location_area")).alias("_area"),
+        parse_area(F.col("location_area"), strict).alias("_area"),
         parse_posting_time(F.col("created")).alias("_posted"),
     )
     loc = location_columns(F.col("_area"), F.col("country"))
@@ -76,7 +79,7 @@ def stg_postings(raw: DataFrame) -> DataFrame:
         "area_level_4",
         clean("category_tag").alias("category_tag"),
         clean("category_label").alias("category_label"),
-        predicted_flag("salary_is_predicted").alias("is_salary_predicted"),
+        predicted_flag("salary_is_predicted", strict).alias("is_salary_predicted"),
         clean("contract_time").alias("contract_time"),
         clean("contract_type").alias("contract_type"),
         date_key(F.to_date(F.col("posted_at_utc"))).alias("date_key"),

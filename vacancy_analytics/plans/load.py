@@ -14,6 +14,11 @@ table (``<raw>._loads/<load_id>``):
 A load stopped at any point and started again with the same id therefore
 ends exactly like one uninterrupted load, and loading the same pages again
 under a new id adds nothing, because its candidates are already stored.
+
+A load first finishes every other load that was staged but not fully published,
+so that no advert id is stored twice whatever the order in which loads stop and
+go on.  Loads into one table must not run at the same time.  A load id stands
+for one set of pages; using it for another is refused.
 """
 
 from __future__ import annotations
@@ -21,9 +26,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vacancy_analytics.config import MAX_PAGES, RESULTS_PER_PAGE
 from vacancy_analytics.operators.ingest import PageLoad
+from vacancy_analytics.schemas import LANDING_KEY
 from vacancy_analytics.sources import files
 from vacancy_analytics.sources.tables import read_raw_postings
 
@@ -40,6 +47,21 @@ def progress_dir(raw_path: str, load_id: str) -> str:
     return f"{raw_path.rstrip('/')}._loads/{load_id}"
 
 
+def describe_pages(pages: DataFrame) -> str:
+    """Number and checksum of the landings in ``pages``, to recognise the same input."""
+    key = F.xxhash64(*LANDING_KEY, "fetched_at", "status").cast("decimal(38,0)")
+    return "{}-{}".format(*pages.agg(F.count(F.lit(1)), F.sum(key)).first())
+
+
+def finish_other_loads(spark: SparkSession, raw_path: str, load_id: str) -> None:
+    """Publish what other loads have staged but not finished."""
+    for folder in files.list_folders(spark, f"{raw_path.rstrip('/')}._loads"):
+        other = files.basename(folder)
+        staged, done = (files.exists(spark, f"{folder}/{m}") for m in ("_STAGED", "_DONE"))
+        if other != load_id and staged and not done:
+            publish_staged(spark, raw_path, other)
+
+
 def stage_load(
     spark: SparkSession,
     pages: DataFrame,
@@ -50,6 +72,7 @@ def stage_load(
     page_size: int = RESULTS_PER_PAGE,
     max_pages: int = MAX_PAGES,
     max_records_per_file: int = 1_000_000,
+    input_name: str = "",
 ) -> str:
     """Compute and stage the load's new postings and errors once; return the progress folder."""
     state = progress_dir(raw_path, load_id)
@@ -64,7 +87,7 @@ def stage_load(
         .parquet(f"{state}/rows")
     )
     load.errors().write.mode("overwrite").parquet(f"{state}/errors")
-    files.write_marker(spark, f"{state}/_STAGED", load_id)
+    files.write_marker(spark, f"{state}/_STAGED", input_name)
     return state
 
 
@@ -94,13 +117,22 @@ def load_pages(
     raw_path: str,
     load_id: str,
     stop_after: int | None = None,
+    input_name: str | None = None,
     **options,
 ) -> LoadOutcome:
-    """Run (or resume) one load of landed pages into the raw table at ``raw_path``."""
+    """Run (or resume) one load of landed pages into the raw table at ``raw_path``.
+
+    ``input_name`` identifies the pages if the caller knows a name for them;
+    otherwise they are counted and hashed.
+    """
     state = progress_dir(raw_path, load_id)
+    input_name = input_name or describe_pages(pages)
+    if (files.read_marker(spark, f"{state}/_STAGED") or input_name) != input_name:
+        raise ValueError(f"load {load_id} has already been used for other pages")
     if files.exists(spark, f"{state}/_DONE"):
         return LoadOutcome(load_id, 0, True, state)
-    stage_load(spark, pages, search_countries, search_categories, raw_path, load_id, **options)
+    finish_other_loads(spark, raw_path, load_id)
+    stage_load(spark, pages, search_countries, search_categories, raw_path, load_id, input_name=input_name, **options)
     return publish_staged(spark, raw_path, load_id, stop_after)
 
 

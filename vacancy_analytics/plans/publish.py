@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vacancy_analytics.operators import quality
 from vacancy_analytics.plans.warehouse import Warehouse
-from vacancy_analytics.sources.sinks import make_current, stage_version, version_path
+from vacancy_analytics.sources.scratch import Scratch
+from vacancy_analytics.sources.sinks import make_current, publish_version, stage_version, version_path
 
 PUBLISH_SCHEMA = "relation string, row_count bigint, published boolean"
 
@@ -15,39 +16,30 @@ PUBLISH_SCHEMA = "relation string, row_count bigint, published boolean"
 def publish_warehouse(w: Warehouse, target_dir: str, allow_failures: bool = False) -> DataFrame:
     """Run every quality check, then publish each relation unless a check failed.
 
-    The staged postings, which every other relation derives from, are
-    written once as a new version that readers do not see yet, and the
-    checks and the other relations are computed from that columnar copy, so
-    the raw table is parsed once and each check reads only its own columns.
-    The quality report is always published beside the relations.  When every
-    check passes (or failures are allowed), each remaining relation is
-    written as a new version and then all tables are switched to their new
-    versions; otherwise nothing but the report becomes visible and the
-    staged postings version stays unreferenced.  Returns one row per
-    relation with its row count and whether it was published.
+    The checks run before anything is written to ``target_dir``, over a copy of the
+    staged postings kept with the job's other intermediate tables.  The quality report
+    is always published.  When every check passes (or failures are allowed), each
+    relation is written as a new version and then all tables are switched to their
+    new versions; otherwise the old versions stay.  Returns one row per relation with
+    its row count and whether it was published.
     """
     root = target_dir.rstrip("/")
     spark = w.spark
-    staged_schema = w.stg_postings.schema
-    staged = {"stg_postings": stage_version(w.stg_postings, f"{root}/stg_postings")}
-    w.stg_postings = spark.read.schema(staged_schema).parquet(version_path(f"{root}/stg_postings", staged["stg_postings"]))
-    relations = w.relations()
-    report = quality.results_only(quality.evaluate(quality.all_checks(), {"raw_postings": w.raw, **relations}))
-    report_version = stage_version(report, f"{root}/quality_report")
-    make_current(spark, f"{root}/quality_report", report_version)
-    report = spark.read.parquet(version_path(f"{root}/quality_report", report_version))
+    scratch = Scratch(spark, "publish")
+    checked = w.for_checks(scratch)
+    report = quality.evaluate(quality.all_checks(), {"raw_postings": w.raw, **checked.relations()})
+    report = scratch.store(quality.results_only(report), "report")
     failed = report.where(~F.col("passed")).limit(1).count() > 0
+    publish_version(report, f"{root}/quality_report")
     publish = allow_failures or not failed
-    rows = []
+    # with failures, values that can't be read must stop the publish, not turn into NULL
+    relations = (w if failed and publish else checked).relations()
+    rows, staged = [], {}
     for name, df in relations.items():
         if publish:
-            version = staged.get(name) or stage_version(df, f"{root}/{name}")
-            staged[name] = version
-            count = spark.read.parquet(version_path(f"{root}/{name}", version)).count()
-        else:
-            count = df.count()
-        rows.append((name, int(count), publish))
-    if publish:
-        for name, version in staged.items():
-            make_current(spark, f"{root}/{name}", version)
+            staged[name] = stage_version(df, f"{root}/{name}")
+            df = spark.read.parquet(version_path(f"{root}/{name}", staged[name]))
+        rows.append((name, int(df.count()), publish))
+    for name, version in staged.items():
+        make_current(spark, f"{root}/{name}", version)
     return spark.createDataFrame(rows, PUBLISH_SCHEMA)

@@ -3,53 +3,59 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vacancy_analytics.operators import marts, staging
-from vacancy_analytics.operators.history import company_history, merge_company_history
+from vacancy_analytics.operators.history import daily_company_names, merge_daily_names, versions_from_days
 from vacancy_analytics.sources import files
-from vacancy_analytics.sources.sinks import publish_version, read_published
+from vacancy_analytics.sources.sinks import current_version, publish_version, read_published
 
 
-def _mark_path(fact_dir: str) -> str:
-    return f"{fact_dir.rstrip('/')}/_HIGH_WATER_MARK"
+def _finished_builds(spark: SparkSession, fact_dir: str) -> list[str]:
+    """Builds whose fact rows were written to the end."""
+    folders = files.list_folders(spark, f"{fact_dir.rstrip('/')}/builds")
+    return [f for f in folders if files.exists(spark, f"{f}/facts/_SUCCESS")]
 
 
 def read_fact_table(spark: SparkSession, fact_dir: str) -> DataFrame:
-    """All builds of an incrementally maintained fact table."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{fact_dir.rstrip('/')}/builds")
+    """All finished builds of an incrementally maintained fact table."""
+    return spark.read.parquet(*[f"{f}/facts" for f in _finished_builds(spark, fact_dir)])
 
 
 def refresh_fact(spark: SparkSession, raw: DataFrame, fact_dir: str, built_at: dt.datetime) -> int:
-    """Append fact rows for raw rows loaded after the stored high-water mark.
+    """Append fact rows for the raw rows that no finished build holds; return their number.
 
-    The mark is the latest ``ingested_at`` (in microseconds) already built.
-    New rows are written into a build folder named after the range they
-    cover, replacing any partial attempt at the same range, and the mark is
-    moved only after the write; a refresh with no new rows writes nothing.
-    Returns the new mark.
+    Which rows are built is known by their stored advert ids, not by a time, so rows
+    that arrive late or share a load time with built ones are never missed.  A build
+    first lists its ids and then writes its facts; the end of that second write is what
+    makes both count, so a refresh stopped anywhere is simply repeated.
     """
-    text = files.read_marker(spark, _mark_path(fact_dir))
-    mark = int(text) if text else None
-    micros = F.unix_micros(F.col("ingested_at"))
-    new_raw = raw if mark is None else raw.where(micros > mark)
-    top = new_raw.agg(F.max(micros).alias("m")).first()["m"]
-    if top is None:
-        return mark if mark is not None else -1
-    build = f"{fact_dir.rstrip('/')}/builds/build-{mark if mark is not None else 'start'}-{top}"
-    rows = new_raw.where(micros <= top)
-    marts.fct_postings(staging.stg_postings(rows), built_at).write.mode("overwrite").parquet(build)
-    files.write_marker(spark, _mark_path(fact_dir), str(top))
-    return top
+    ids = raw.select("job_id")
+    built = [f"{f}/ids" for f in _finished_builds(spark, fact_dir)]
+    if built:
+        ids = ids.join(spark.read.schema(ids.schema).parquet(*built), "job_id", "left_anti")
+    build = f"{fact_dir.rstrip('/')}/builds/build-{len(built):06d}-{uuid.uuid4().hex}"
+    ids.distinct().write.parquet(f"{build}/ids")
+    new_ids = spark.read.schema(ids.schema).parquet(f"{build}/ids")
+    count = new_ids.count()
+    if count:
+        rows = raw.join(new_ids, "job_id", "left_semi")
+        marts.fct_postings(staging.stg_postings(rows), built_at).write.parquet(f"{build}/facts")
+    return count
 
 
 def update_company_history(spark: SparkSession, new_raw: DataFrame, history_dir: str) -> DataFrame:
-    """Merge one load into the published employer history and publish the result."""
-    if files.exists(spark, f"{history_dir.rstrip('/')}/_CURRENT"):
-        merged = merge_company_history(read_published(spark, history_dir), new_raw)
-    else:
-        merged = company_history(new_raw)
-    publish_version(merged, history_dir)
+    """Merge one load into the published employer history and publish the result.
+
+    The names per employer and day are stored beside the versions derived from them,
+    so several loads of one day, and loads out of order, end like a full build.
+    """
+    days_dir = f"{history_dir.rstrip('/')}/days"
+    days = daily_company_names(new_raw)
+    if current_version(spark, days_dir):
+        days = merge_daily_names(read_published(spark, days_dir), days)
+    publish_version(days, days_dir)
+    publish_version(versions_from_days(read_published(spark, days_dir)), history_dir)
     return read_published(spark, history_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancy_analytics.config import CALENDAR_END, CALENDAR_START, DEFAULT_BUILT_AT
 from vacancy_analytics.operators import marts, staging
+from vacancy_analytics.sources.scratch import Scratch
 from vacancy_analytics.sources.tables import read_table
 
 
@@ -27,6 +28,7 @@ class Warehouse:
         built_at: dt.datetime = DEFAULT_BUILT_AT,
         calendar_start: dt.date = CALENDAR_START,
         calendar_end: dt.date = CALENDAR_END,
+        strict: bool = True,
     ):
         self.spark = raw.sparkSession
         self.raw = raw
@@ -35,6 +37,7 @@ class Warehouse:
         self.built_at = built_at
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
+        self.strict = strict
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base_dir: str, **kwargs) -> "Warehouse":
@@ -48,7 +51,7 @@ class Warehouse:
 
     @cached_property
     def stg_postings(self) -> DataFrame:
-        return staging.stg_postings(self.raw)
+        return staging.stg_postings(self.raw, self.strict)
 
     @cached_property
     def stg_category_pulls(self) -> DataFrame:
@@ -88,6 +91,21 @@ class Warehouse:
             self.stg_category_pulls_latest, self.fct_postings, self.search_categories
         )
 
+    def for_checks(self, scratch: Scratch) -> "Warehouse":
+        """The same warehouse over one stored copy of its staged postings, unreadable values as NULL.
+
+        Checks can then count such values instead of failing on them, and none of them
+        parses the raw table again.
+        """
+        twin = Warehouse(
+            self.raw, self.search_categories, self.country_codes, self.built_at, self.calendar_start, self.calendar_end, strict=False
+        )
+        twin.stg_postings = scratch.store(twin.stg_postings, "stg_postings")
+        twin.stg_category_pulls = scratch.store(twin.stg_category_pulls, "stg_category_pulls")
+        for name in ("dim_category", "dim_company", "dim_location"):
+            setattr(twin, name, scratch.store(getattr(twin, name), name))
+        return twin
+
     def relations(self) -> dict[str, DataFrame]:
         """The published relations, by name."""
         rels = {

@@ -99,7 +99,6 @@ POSTING_JSON = StructType(
 )
 
 # Field that receives the text of a body that is not valid JSON.
-CORRUPT_FIELD = "_unreadable"
 
 # A response body: the reported total, the reported mean salary and a page
 # of postings.
@@ -108,7 +107,6 @@ SEARCH_BODY = StructType(
         StructField("count", IntegerType()),
         StructField("mean", DoubleType()),
         StructField("results", ArrayType(POSTING_JSON)),
-        StructField(CORRUPT_FIELD, StringType()),
     ]
 )
 

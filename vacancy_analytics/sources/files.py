@@ -28,17 +28,25 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Files directly inside a folder, sorted; none if it doesn't exist."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isFile())
+
+
 def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     """Data files directly inside a folder (names not starting with '_' or '.'), sorted."""
+    return [f for f in list_files(spark, folder) if not basename(f).startswith(("_", "."))]
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Folders directly inside a folder, sorted; none if it doesn't exist."""
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    names = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            names.append(status.getPath().toString())
-    return sorted(names)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:

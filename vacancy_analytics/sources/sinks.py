@@ -1,10 +1,9 @@
 """Publishing tables so that readers always see one whole version.
 
-A published table is a folder of immutable version folders plus a small
-``_CURRENT`` file naming the live one.  A publish writes a new version with
-one distributed write and then switches ``_CURRENT`` with a rename, so a
-reader that resolves the pointer first never sees a half-written or mixed
-table.  Older versions are left in place for readers still using them.
+A published table is a folder of immutable version folders plus small numbered
+``_CURRENT-n`` files, of which the highest names the live version.  A publish writes a
+new version with one distributed write and then adds the next number with a rename, so
+at every moment a reader finds one whole version.  Older versions are left in place for readers still using them.
 """
 
 from __future__ import annotations
@@ -34,19 +33,24 @@ def version_path(table_dir: str, version: str) -> str:
     return f"{table_dir.rstrip('/')}/{version}"
 
 
+def _pointers(spark: SparkSession, table_dir: str) -> list[str]:
+    return [f for f in files.list_files(spark, table_dir) if files.basename(f).startswith("_CURRENT-")]
+
+
 def make_current(spark: SparkSession, table_dir: str, version: str) -> None:
-    """Point readers of the table at a written version, replacing the pointer by a rename."""
-    pending = f"{table_dir.rstrip('/')}/_CURRENT.{version}"
+    """Point readers of the table at a written version in one step."""
+    root = table_dir.rstrip("/")
+    newest = next(reversed(_pointers(spark, root)), "_CURRENT-0")
+    pending = f"{root}/_pending-{version}"
     files.write_marker(spark, pending, version)
-    current = f"{table_dir.rstrip('/')}/_CURRENT"
-    if files.exists(spark, current):
-        old = f"{table_dir.rstrip('/')}/_PREVIOUS.{version}"
-        files.rename(spark, current, old)
-    files.rename(spark, pending, current)
+    target = f"{root}/_CURRENT-{int(newest.rsplit('-', 1)[1]) + 1:012d}"
+    if not files.rename(spark, pending, target):
+        raise RuntimeError(f"another publish of {table_dir} came first")
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    return files.read_marker(spark, f"{table_dir.rstrip('/')}/_CURRENT")
+    newest = next(reversed(_pointers(spark, table_dir)), None)
+    return files.read_marker(spark, newest) if newest else None
 
 
 def read_published(spark: SparkSession, table_dir: str) -> DataFrame:

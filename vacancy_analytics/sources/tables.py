@@ -19,6 +19,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_country_codes(spark: SparkSession, path: str) -> DataFrame:
+    """The country lookup from a CSV file with a header row, or from Parquet."""
+    reader = spark.read.schema(TABLE_SCHEMAS["country_codes"])
+    return reader.option("header", True).csv(path) if path.endswith(".csv") else reader.parquet(path)
+
+
 def read_raw_postings(spark: SparkSession, path: str) -> DataFrame:
     """The stored raw posting table; a table not yet created reads as empty."""
     if not path_exists(spark, path):

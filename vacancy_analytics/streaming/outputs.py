@@ -21,18 +21,17 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(base, batch_id))
 
 
+def finished_batches(spark: SparkSession, base: str) -> list[str]:
+    """Folders of the batches written to the end, oldest first."""
+    return [f for f in files.list_folders(spark, base) if files.exists(spark, f"{f}/_SUCCESS")]
+
+
 def read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
-    """Union of every batch folder written under ``base`` (empty if none)."""
-    if not files.exists(spark, base):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(base)
+    """Union of every finished batch under ``base`` (empty if none)."""
+    folders = finished_batches(spark, base)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def latest_batch(spark: SparkSession, base: str) -> str | None:
-    """The folder of the highest batch id under ``base``."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("batch-"))
-    return f"{base.rstrip('/')}/{names[-1]}" if names else None
+    """The folder of the newest finished batch under ``base``."""
+    return next(reversed(finished_batches(spark, base)), None)
