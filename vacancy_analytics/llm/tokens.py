@@ -37,6 +37,7 @@ class WordEncoder:
         self._library.encode_special_tokens = True
         size = self._library.get_vocab_size()
         self._leads = np.array([(self._library.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        self._stops = {mark: self._whole(mark).tobytes() for mark in ".,"}
         self._limit = remembered
         self._young: dict[str, bytes | None] = {}
         self._old: dict[str, bytes | None] = {}
@@ -48,18 +49,27 @@ class WordEncoder:
         """Encode unseen words, all in one text: each begins at an id whose token starts with a space.
 
         A word that is empty or begins with white space belongs to a longer run
-        of white space and is remembered as None.
+        of white space and is remembered as None.  Letters and a full stop or comma after
+        them never share an id, so such a word is put together from its parts.
         """
-        fresh = []
+        fresh, stopped = set(), []
         for word in words:
             if word in self._old:
                 self._young[word] = self._old[word]
             elif not word or word[0].isspace():
                 self._young[word] = None
+            elif word[-1] in self._stops and word[:-1].isalpha():
+                stopped.append(word)
+                if word[:-1] not in self._young:
+                    fresh.add(word[:-1])
             else:
-                fresh.append(word)
-        if not fresh:
-            return
+                fresh.add(word)
+        if fresh:
+            self._encode_words(list(fresh))
+        for word in stopped:
+            self._young[word] = self._young[word[:-1]] + self._stops[word[-1]]
+
+    def _encode_words(self, fresh: list[str]) -> None:
         ids = self._whole(" " + " ".join(fresh))
         starts = np.flatnonzero(self._leads[ids])
         if len(starts) == len(fresh):
