@@ -60,3 +60,21 @@ def test_learned_insults_are_found_in_held_out_texts(spark):
     scored = toxicity.score_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic").union(table.select("doc_id", F.lit(None))))
     held = scored.where(is_held_out(F.col("doc_id"))).join(table.select("doc_id", "toxic"), "doc_id").collect()
     assert held and all((r.toxicity >= toxicity.THRESHOLD) == bool(r.toxic) for r in held)
+
+
+def test_recurring_stems_are_found_in_forms_never_seen(spark):
+    # Invented words; "snark" plays an insult that is compounded anew each time.
+    rng = random.Random(7)
+    rows = []
+    for i in range(1200):
+        words = [rng.choice("lorem ipsum dolor sit amet magna".split()) for _ in range(60)]
+        ending = "".join(rng.choices("abcdefghij", k=6))
+        if i % 6 == 0:
+            words[7], words[12], words[40] = (f"snark{ending}{end}" for end in ("a", "b", "c"))
+        elif i % 6 == 1:
+            words[7], words[12], words[40] = (f"{start}{ending}" for start in ("pl", "tr", "snark" if i % 300 == 1 else "gr"))
+        rows.append((i, " ".join(words), int(i % 6 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(table, table.select("doc_id", "toxic"))
+    held = scored.where(is_held_out(F.col("doc_id"))).collect()
+    assert any(r.toxic for r in held) and all((r.toxicity >= toxicity.THRESHOLD) == bool(r.toxic) for r in held)

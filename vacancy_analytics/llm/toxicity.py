@@ -9,13 +9,16 @@ its insults' weights times their factors, and the clauses of a text add up.
 
 Which words insult, and how strongly, is learned from labelled documents of any
 language: a word's weight is its log odds of standing in toxic rather than other
-texts.  A logistic curve, fitted on documents that the weights were not taken
+texts.  Word stems are learned in the same way, for languages that inflect or compound an
+insult so freely that few forms return.  A stem counts only in texts where it recurs, and
+there once for each word that begins with it.  A logistic curve, fitted on documents that the weights were not taken
 from, turns the sum into a probability.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +34,8 @@ THRESHOLD = 0.3
 _LEAST_TEXTS = 4
 _LEAST_WEIGHT = 3.5
 _THREAT_WEIGHT = 4.0
+_STEM_LENGTHS = (4, 5, 6)
+_RECURS = 0.01
 
 # Words that steer the grammar, in English, German, French and Spanish.
 NEGATIONS = "not no never nobody isn aren wasn don doesn nicht kein keine nie ne pas jamais nunca jamás".split()
@@ -107,13 +112,41 @@ def clause_score(words: list[str], insults: dict[str, float]) -> float:
     return total
 
 
+def stems(word: str) -> list[str]:
+    """The beginnings of a word, each with a ``*`` so that it differs from a whole word."""
+    return [word[:n] + "*" for n in _STEM_LENGTHS if len(word) >= n]
+
+
+def recurring_stems(words: list[str]) -> set[str]:
+    """Stems of at least two words of a text and of at least one in a hundred."""
+    counts = Counter()
+    for word, n in Counter(words).items():
+        for stem in stems(word):
+            counts[stem] += n
+    return {stem for stem, n in counts.items() if n >= max(2, _RECURS * len(words))}
+
+
+def insults_in(words: list[str], insults: dict[str, float]) -> dict[str, float]:
+    """The insulting words of a text, each with the larger of its own weight and those of its recurring stems."""
+    distinct = set(words)
+    found = {word: insults[word] for word in distinct if word in insults}
+    stemmed = {word: known for word in distinct if (known := [s for s in stems(word) if s in insults])}
+    recurring = recurring_stems(words) if stemmed else set()
+    for word, known in stemmed.items():
+        weights = [insults[stem] for stem in known if stem in recurring]
+        if weights:
+            found[word] = max(*weights, found.get(word, 0.0))
+    return found
+
+
 def text_score(text: str | None, insults: dict[str, float]) -> float:
     """The sum over all clauses of a text; 0 for a NULL or empty one."""
     text = (text or "").lower()
-    words = set(_WORDS.findall(text))
-    if words.isdisjoint(insults) and words.isdisjoint(VIOLENCE):
+    words = _WORDS.findall(text)
+    found = insults_in(words, insults)
+    if not found and set(words).isdisjoint(VIOLENCE):
         return 0.0
-    return sum(clause_score(_WORDS.findall(clause), insults) for clause in _CLAUSES.split(text))
+    return sum(clause_score(_WORDS.findall(clause), found) for clause in _CLAUSES.split(text))
 
 
 @dataclass
@@ -124,9 +157,9 @@ class ToxicityModel:
 
 
 def insult_weights(texts: DataFrame) -> dict[str, float]:
-    """Words that clearly mark toxic texts, with their log odds.  ``texts``: words (distinct), toxic.
+    """Words and stems that clearly mark toxic texts, with their log odds.  ``texts``: words (distinct), toxic.
 
-    A word counts if it stands in several toxic texts, is over thirty times as frequent
+    A word or stem counts if it stands in several toxic texts, is over thirty times as frequent
     in them as in others, and has a likelihood ratio too large to be chance among as
     many words as were compared.  At most ``MOST_INSULTS`` words, the surest first.
     """
@@ -166,6 +199,17 @@ def fit_curve(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(float(weights[0]), 0.05), float(weights[1])
 
 
+def words_and_stems(text: Column) -> Column:
+    """The distinct words of a text and its recurring stems, as an array column."""
+
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        words = [_WORDS.findall(t.as_py().lower()) for t in texts]
+        return pa.array([[*set(own), *recurring_stems(own)] for own in words], pa.list_(pa.string()))
+
+    return split(text)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit on about ``sample`` labelled documents outside the held-out part.
 
@@ -176,12 +220,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     usable = labels.where(may_learn(F.col("doc_id")) & F.col("toxic").isNotNull())
     share = min(1.0, sample / max(1, usable.count()))
     chosen = usable.where(sampled(F.col("doc_id"), share)).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     texts = (
         docs.select("doc_id", "text").where("text is not null")
         .join(F.broadcast(chosen), "doc_id")  # bounded by the sample size
         .groupBy(F.xxhash64("text").alias("text_hash")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-        .withColumn("words", F.array_remove(words, ""))
+        .withColumn("words", words_and_stems(F.col("text")))
         .persist()
     )
     try:
