@@ -4,7 +4,8 @@ A byte-level BPE vocabulary never joins a word with the space before the next on
 so a text is the sequence of its space-led words, and a word always has the same
 ids.  Words are encoded once by the ``tokenizers`` library and remembered, which
 saves most of the work on natural text.  A text in which white space follows a
-space, where the split rule looks further than one word, is encoded as a whole.
+space, where the split rule looks further than one word, is encoded as a whole, and so
+is one that contains an added token of the vocabulary, such as an end mark.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
-        self._library.encode_special_tokens = True
+        self._added = [token.content for token in self._library.get_added_tokens_decoder().values()]
         size = self._library.get_vocab_size()
         self._leads = np.array([(self._library.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self._stops = {mark: self._whole(mark).tobytes() for mark in ".,"}
@@ -83,6 +84,8 @@ class WordEncoder:
         """The ids of a text; NULL and empty texts have none."""
         if not text:
             return b""
+        if any(token in text for token in self._added):
+            return self._whole(text).tobytes()
         if len(self._young) > self._limit:
             self._young, self._old = {}, self._young
         first, *words = text.split(" ")
