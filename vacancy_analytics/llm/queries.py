@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancy_analytics.llm import (
+    collocations,
     exact_dedup,
     language_id,
+    merkle_log,
     nearest,
     packing,
     pieces,
@@ -90,3 +92,14 @@ def text_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors for every twentieth vector."""
     return nearest.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against copies of which some are altered."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return merkle_log.manifest_report(_table(spark, base_dir, "documents"), altered)
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    return collocations.collocations(_table(spark, base_dir, "documents"))
