@@ -80,7 +80,7 @@ def test_reports_match_trees_built_on_lists(spark):
     docs = documents(spark)
     many = spark.range(9000).select(
         F.col("id").alias("doc_id"), F.concat(F.lit("Text "), "id").alias("text"), F.lit(None).cast("string").alias("lang"),
-        F.when(F.col("id") % 3 == 0, F.concat(F.lit("é"), F.col("id") % 20)).when(F.col("id") > 20, "hot").alias("source"),
+        F.when(F.col("id") % 3 == 0, F.concat(F.lit("é"), F.col("id") % 5)).when(F.col("id") > 20, "hot").alias("source"),
         F.col("id").alias("n_chars"), F.lit("x").alias("leaf"), F.lit(1).alias("index"),
     )
     for table in (docs, many, docs.limit(1)):

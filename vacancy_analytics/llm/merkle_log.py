@@ -161,7 +161,8 @@ def _prove(log: DataFrame, wanted: DataFrame, above: DataFrame, foot: int) -> Da
         return pa.table([asked["family"], asked["index"], asked["row"], proofs], ["family", "index", "row", "proof"])
 
     block = F.expr(f"shiftright(index, 4 * ({foot + TIER} - height))").alias("block")
-    nodes = log.where(F.col("height").between(foot, foot + TIER - 1)).select("family", "leaves", "position", "digest", block)
+    in_tier = F.col("height").between(foot, foot + TIER - 1) & (F.lit(foot == 0) | (F.col("height") > foot) | ~F.col("top"))
+    nodes = log.where(in_tier).select("family", "leaves", "position", "digest", block)
     nodes = nodes.toDF(*nodes.columns)  # columns of its own, as both sides may read the same log
     none = F.lit(None)
     asked = wanted.select("family", F.shiftright("index", 4 * TIER).alias("block"), "index", "row", none.cast(_PROOF).alias("proof"))
