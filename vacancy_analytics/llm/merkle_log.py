@@ -211,7 +211,7 @@ def manifest(rows: DataFrame, family: str, order: str, digest: str, scratch: Scr
     Leaves ascend by ``order`` within their family, rows equal in it by digest; families
     ascend by their name's UTF-8 bytes.  A NULL family is one of its own and comes first, as
     do NULLs in ``order``.  Repeated rows are leaves of their own.  An empty table gives an
-    empty result.
+    empty result.  Columns of ``rows`` with one of the new names are replaced.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col(family)), F.lit(""))
     forest = _Forest(
@@ -224,7 +224,8 @@ def manifest(rows: DataFrame, family: str, order: str, digest: str, scratch: Scr
     families = dataset.proofs(root).select(F.col("row.name").alias("family"), "row.subroot", "proof")
     families = scratch.store(families.crossJoin(F.broadcast(dataset.roots.select(F.col("digest").alias("root")))), "families")
     proved = forest.proofs(families.select("family", "proof"))
-    return proved.join(families.drop("proof"), "family").select("row.*", "subroot", "root", "proof")
+    given = [F.col("row")[c].alias(c) for c in rows.columns if c not in ("subroot", "root", "proof")]
+    return proved.join(families.drop("proof"), "family").select(*given, "subroot", "root", "proof")
 
 
 def manifest_report(docs: DataFrame, tampered: Column) -> DataFrame:

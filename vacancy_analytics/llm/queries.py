@@ -18,6 +18,7 @@ from vacancy_analytics.llm import (
     nearest,
     packing,
     pieces,
+    repeats,
     sharding,
     simhash,
     token_files,
@@ -103,3 +104,8 @@ def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 2,000 phrases of each language that hold together best."""
     return collocations.collocations(_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document loses when passages of 400 bytes that stand elsewhere are taken out."""
+    return repeats.repeat_report(_table(spark, base_dir, "documents"))
