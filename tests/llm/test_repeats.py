@@ -49,7 +49,7 @@ def test_reports_match_a_count_of_all_strings(spark, monkeypatch):
 
 
 def test_the_first_copy_stays(spark, monkeypatch):
-    passage = "".join(random.Random(1).choice("abcdefgh ") for _ in range(800))
+    passage = "".join(random.Random(1).choices("abcdefgh ", k=800))
     texts = ["before " + passage, passage + " after", "x" + passage + "y", passage, passage]
     for places in (1000, 2):
         monkeypatch.setattr(repeats, "PLACES_PER_ARRAY", places)
