@@ -6,11 +6,11 @@ alike in all of them, and only one copy of each chunk is kept, with its frequenc
 also holds the first words of the next one, so that each phrase lies whole in some chunk;
 phrases that begin in these borrowed words are left to the next chunk and count once.
 
-Phrases are then counted in the distinct chunks, weighted by their frequencies.  As only
-frequent ones matter, a first pass adds the weights up in a table of fixed size, by hash.
-A place's total is at least the count of every phrase that falls on it, so phrases on places below
-the threshold are never passed on.  A fuller table lets more phrases through to the exact
-count, and never loses one.
+Phrases are then counted in the distinct chunks, weighted by their frequencies: first words
+and pairs, then longer phrases.  As only frequent ones matter and each pair in a frequent
+phrase is frequent itself, longer phrases are counted only where all their pairs are marked in
+a table of fixed size.  A fuller table lets more phrases through to the exact count, and never
+loses one.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _BORROWED = MOST_WORDS - 1
 _BREAK = "."
 """Stands between two pieces of a text; no word holds this mark."""
 
-_PLACES = 1 << 23
+_PLACE_BITS = 26
 _PART = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,14 +49,6 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(kept), before[np.concatenate([[0], ends])]
 
 
-def _coded(words: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Small numbers for the words, the word of each number, and its 64-bit hash."""
-    coded = words.dictionary_encode()
-    spelled = coded.dictionary.to_pylist()
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in spelled], dtype=np.uint64)
-    return coded.indices.to_numpy().astype(np.int64), spelled, hashes
-
-
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts have about 4 MiB together."""
     ends = pc.binary_length(batch["text"].fill_null("")).to_numpy().cumsum()
@@ -68,14 +60,14 @@ def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def parse(lang: pa.Array, texts: pa.Array, chunk_words: int) -> pa.RecordBatch:
     """Chunks of some texts: lang, chunk (its words joined by spaces) and own, its words without the borrowed ones."""
     words, bounds = _words(texts)
-    codes, _, hashes = _coded(words)
-    hashed = hashes[codes]
-    trigger = np.zeros(len(codes), dtype=bool)
+    coded = words.dictionary_encode()
+    hashed = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], dtype=np.uint64)[coded.indices.to_numpy()]
+    trigger = np.zeros(len(words), dtype=bool)
     trigger[:-1] = (hashed[:-1] * _MIX + hashed[1:]) % np.uint64(chunk_words) == 0
     trigger[bounds[:-1][np.diff(bounds) > 0]] = True
     starts = np.flatnonzero(trigger)
     text = np.searchsorted(bounds, starts, side="right") - 1
-    ends = np.minimum(np.append(starts[1:], len(codes)), bounds[text + 1])
+    ends = np.minimum(np.append(starts[1:], len(words)), bounds[text + 1])
     lengths = np.minimum(ends + _BORROWED, bounds[text + 1]) - starts
     offsets = np.concatenate([[0], lengths.cumsum()])
     places = np.arange(offsets[-1]) - np.repeat(offsets[:-1] - starts, lengths)
@@ -83,98 +75,79 @@ def parse(lang: pa.Array, texts: pa.Array, chunk_words: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([lang.take(pa.array(text)), chunks, pa.array(ends - starts)], ["lang", "chunk", "own"])
 
 
-class _Phrases:
-    """The phrases of some chunks by their first word's position; ``starts[n]`` are those of n words."""
+class _Chunks:
+    """The words of some chunks, and where phrases of each length begin in them."""
 
     def __init__(self, batch: pa.RecordBatch):
         lists = pc.split_pattern(batch["chunk"], " ")
         bounds = lists.offsets.to_numpy().astype(np.int64)
         bounds -= bounds[0]
-        self.codes, self.spelled, hashes = _coded(lists.flatten())
-        sizes = np.diff(bounds)
-        size = len(self.codes)
+        coded = lists.flatten().dictionary_encode()
+        self.codes, self.spelled = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+        sizes, places = np.diff(bounds), np.arange(len(self.codes))
         chunk = np.repeat(np.arange(len(sizes)), sizes)
-        self.weight = np.repeat(batch["copies"].to_numpy(), sizes)
-        self.lang = np.repeat(batch["lang"].dictionary_encode().indices.to_numpy().astype(np.int64), sizes)
-        self.langs = batch["lang"].dictionary_encode().dictionary.to_pylist()
-        salt = np.array([xxhash.xxh64_intdigest(name, 1) for name in self.langs], dtype=np.uint64)
-        # words up to the next break or the chunk's end
-        stop = np.array([w == _BREAK for w in self.spelled], dtype=bool)[self.codes] if size else np.zeros(0, bool)
-        edge = np.where(stop, np.arange(size), bounds[1:][chunk])
-        left = np.minimum.accumulate(edge[::-1])[::-1] - np.arange(size)
-        own = np.arange(size) < (bounds[:-1] + batch["own"].to_numpy())[chunk]
-        self.starts = [np.flatnonzero(own & (left >= n)) if n else None for n in range(MOST_WORDS + 1)]
-        self._hashed, self._salt = hashes[self.codes], salt
-
-    def places(self, n: int, starts: np.ndarray) -> np.ndarray:
-        """Where the n-word phrases at ``starts`` fall in the table."""
-        mixed = self._salt[self.lang[starts]]
-        for step in range(n):
-            mixed = (mixed ^ self._hashed[starts + step]) * _MIX
-            mixed ^= mixed >> np.uint64(32)
-        return (mixed & np.uint64(_PLACES - 1)).astype(np.int64)
-
-
-def _frequent_places(chunks: DataFrame, least: int) -> np.ndarray:
-    """For each place of the table, whether the phrases on it add up to ``least`` or more."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_PLACES, dtype=np.uint32)
+        langs = batch["lang"].dictionary_encode()
+        self.copies = batch["copies"].to_numpy()[chunk]
+        self.lang, self.langs = langs.indices.to_numpy().astype(np.int64)[chunk], langs.dictionary
+        mark = pc.index(self.spelled, _BREAK).as_py()
+        edge = np.where(self.codes == mark, places, bounds[1:][chunk])
+        self.left = np.minimum.accumulate(edge[::-1])[::-1] - places  # words up to a break or the chunk's end
+        self.own = places < (bounds[:-1] + batch["own"].to_numpy())[chunk]
+
+    def pair_places(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where pairs of words begin, and the place of each in the table of frequent pairs."""
+        salt = np.array([xxhash.xxh64_intdigest(name, 1) for name in self.langs.to_pylist()], dtype=np.uint64)
+        hashes = np.array([xxhash.xxh64_intdigest(word) for word in self.spelled.to_pylist()], dtype=np.uint64)
+        starts = np.flatnonzero(self.left >= 2)
+        mixed = ((salt[self.lang[starts]] ^ hashes[self.codes[starts]]) * _MIX) ^ hashes[self.codes[starts + 1]]
+        return starts, ((mixed * _MIX) >> np.uint64(64 - _PLACE_BITS)).astype(np.int64)
+
+    def count(self, starts: list[np.ndarray], least_words: int) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases that begin at ``starts`` (for one word, two words and so on).
+
+        A phrase is known by the number of its beginning and its last word, so each length
+        builds on the one before; lengths below ``least_words`` are not reported.
+        """
+        numbers, base = self.lang.copy(), len(self.spelled)
+        lang, spelled = self.langs, None
+        for words, at in enumerate(starts, 1):
+            coded = pa.array(numbers[at] * base + self.codes[at + words - 1]).dictionary_encode()
+            number, keys = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+            numbers[at] = number
+            before, last = pa.array(keys // base), self.spelled.take(pa.array(keys % base))
+            lang = lang.take(before)
+            spelled = last if spelled is None else pc.binary_join_element_wise(spelled.take(before), last, " ")
+            if words >= least_words:
+                copies = np.bincount(number, weights=self.copies[at], minlength=len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([lang, spelled, pa.array(np.full(len(keys), words, np.int32)), pa.array(copies)], _COUNTS)
+
+
+_COUNTS = ["lang", "phrase", "words", "copies"]
+_COUNT_TYPES = "lang string, phrase string, words int, copies long"
+
+
+def _frequent_pairs(pairs: DataFrame) -> np.ndarray:
+    """A bit table of fixed size in which the places of all given pairs are set."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(1 << (_PLACE_BITS - 3), dtype=np.uint8)
         for batch in batches:
-            phrases = _Phrases(batch)
-            for n in range(2, MOST_WORDS + 1):
-                starts = phrases.starts[n]
-                np.add.at(totals, phrases.places(n, starts), np.minimum(phrases.weight[starts], least).astype(np.uint32))
-            np.minimum(totals, least, out=totals)
-        parts = np.minimum(totals, least).astype(f"<u{1 if least < 256 else 4}").reshape(-1, _PART)
+            places = _Chunks(batch).pair_places()[1]
+            np.bitwise_or.at(bits, places >> 3, np.uint8(1) << (places & 7).astype(np.uint8))
+        parts = bits.reshape(-1, _PART)
         used = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["part", "totals"])
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["part", "bits"])
 
-    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_PART, dtype=np.int64)
-        for batch in batches:
-            for one in batch["totals"]:
-                totals += np.frombuffer(one.as_buffer(), dtype=f"<u{1 if least < 256 else 4}")
-        bits = np.packbits(totals >= least).tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([bits], pa.binary())], ["part", "bits"])
-
-    partial = chunks.mapInArrow(add_up, "part int, totals binary")
-    merged = partial.groupBy("part").applyInArrow(merge, "part int, bits binary").collect()  # 1 MiB at most
-    frequent = np.zeros((_PLACES // _PART, _PART // 8), dtype=np.uint8)
-    for row in merged:
-        frequent[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
-    return frequent.reshape(-1)
-
-
-def _counted(phrases: _Phrases, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The batch's counts of all words and of phrases that may be frequent."""
-    passed = np.zeros(len(phrases.codes), dtype=bool)
-    keys = np.zeros(len(phrases.codes), dtype=np.int64)
-    for n in range(1, MOST_WORDS + 1):
-        starts = phrases.starts[n]
-        if n == 1:
-            keys[starts] = phrases.lang[starts]
-        else:  # a frequent phrase begins with frequent ones
-            starts = starts[passed[starts]]
-            places = phrases.places(n, starts)
-            starts = starts[(frequent[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 > 0]
-        passed[:] = n == 1
-        passed[starts] = True
-        if not len(starts):
-            return
-        # a phrase is its beginning, already numbered, and its last word
-        whole = keys[starts] * len(phrases.spelled) + phrases.codes[starts + n - 1]
-        _, first, number = np.unique(whole, return_index=True, return_inverse=True)
-        keys[starts] = number
-        copies = np.zeros(len(first), dtype=np.int64)
-        np.add.at(copies, number, phrases.weight[starts])
-        at = starts[first]
-        spelled = [" ".join([phrases.spelled[c] for c in phrases.codes[i : i + n]]) for i in at]
-        lang = [phrases.langs[i] for i in phrases.lang[at]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(spelled, pa.string()), pa.array(np.full(len(at), n, dtype=np.int32)), pa.array(copies)],
-            ["lang", "phrase", "words", "copies"],
-        )
+    def merge(part: pa.Table) -> pa.Table:
+        bits = np.bitwise_or.reduce([np.frombuffer(one.as_buffer(), dtype=np.uint8) for one in part["bits"]])
+        return pa.table([part["part"].slice(0, 1), pa.array([bits.tobytes()], pa.binary())], ["part", "bits"])
+
+    chunks = pairs.select("lang", F.col("phrase").alias("chunk"), F.lit(2).cast("long").alias("own"), "copies")
+    schema = "part int, bits binary"
+    table = np.zeros((1 << (_PLACE_BITS - 3)) // _PART * _PART, dtype=np.uint8).reshape(-1, _PART)
+    for row in chunks.mapInArrow(mark, schema).groupBy("part").applyInArrow(merge, schema).collect():  # 8 MiB at most
+        table[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
+    return table.reshape(-1)
 
 
 def phrase_counts(docs: DataFrame, least: int, scratch: Scratch, chunk_words: int = CHUNK_WORDS) -> DataFrame:
@@ -185,18 +158,34 @@ def phrase_counts(docs: DataFrame, least: int, scratch: Scratch, chunk_words: in
             for portion in _portions(batch):
                 yield parse(portion["lang"], portion["text"], chunk_words)
 
+    def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = _Chunks(batch)
+            yield from chunks.count([np.flatnonzero(chunks.own & (chunks.left >= n)) for n in (1, 2)], 1)
+
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     chunks = texts.mapInArrow(cut, "lang string, chunk string, own long")
     chunks = scratch.store(chunks.groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("copies")), "chunks")
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_places(chunks, least))
+    enough = (F.col("words") == 1) | (F.col("copies") >= least)
+    summed = F.sum("copies").alias("copies")
+    short = chunks.mapInArrow(count_short, _COUNT_TYPES).groupBy("lang", "phrase", "words").agg(summed).where(enough)
+    short = scratch.store(short, "short")
+    pairs = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(short.where("words = 2")))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _counted(_Phrases(batch), frequent.value)
-
-    counted = chunks.mapInArrow(count, "lang string, phrase string, words int, copies long")
-    total = counted.groupBy("lang", "phrase", "words").agg(F.sum("copies").alias("copies"))
-    return total.where((F.col("words") == 1) | (F.col("copies") >= least))
+            chunks = _Chunks(batch)
+            starts, places = chunks.pair_places()
+            frequent = np.zeros(len(chunks.codes) + MOST_WORDS, dtype=bool)
+            frequent[starts] = pairs.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
+            begins, found = chunks.own, []
+            for step in range(MOST_WORDS - 1):  # all pairs in a frequent phrase are frequent
+                begins = begins & frequent[step : step + len(begins)]
+                found.append(np.flatnonzero(begins))
+            yield from chunks.count([found[1], found[1], *found[1:]], 3)
+
+    long = chunks.mapInArrow(count_long, _COUNT_TYPES).groupBy("lang", "phrase", "words").agg(summed).where(enough)
+    return short.unionByName(long)
 
 
 def _part(first: Column | int, length: Column | int) -> Column:
