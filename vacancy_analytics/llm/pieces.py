@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 _REMEMBERED = 400_000
+_LONGEST = 64
+"""Longer words are encoded each time they occur, so that memory stays bounded."""
 _UNKNOWN_PENALTY = 10.0
 _RUNS = re.compile(" *[^ ]+| +")
 
@@ -155,6 +157,8 @@ class PieceVocabulary:
                 ids += [self.byte_ids[b] for b in MARK.encode()] if n else []
                 ids += self.split(part.replace(" ", MARK)) if part else []
             known = np.array(ids, dtype="<i4").tobytes()
+        if len(word) > _LONGEST:
+            return known
         if len(self._young) > _REMEMBERED:
             self._young, self._old = {}, self._young
         self._young[word] = known
@@ -176,15 +180,32 @@ class PieceVocabulary:
         return b"".join([table[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
+def _ids_array(coded: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0] + [len(c) // 4 for c in coded]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+
+
 def piece_ids(text: Column, vocabulary: PieceVocabulary, docs: DataFrame) -> Column:
     """An array column with the ids of each text."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        coded = [shared.value.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0] + [len(c) // 4 for c in coded]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+        return _ids_array([shared.value.encode(t.as_py()) for t in texts])
+
+    return encode(text)
+
+
+def checked_pieces(text: Column, vocabulary: PieceVocabulary, docs: DataFrame) -> Column:
+    """A struct of each text's piece_ids and round_trip, whether they decode to the text again."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<piece_ids:array<int>,round_trip:boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
+        known, given = shared.value, texts.to_pylist()
+        coded = [known.encode(t) for t in given]
+        same = [known.decode(np.frombuffer(c, "<i4").tolist()) == (t or "") for c, t in zip(coded, given)]
+        return pa.StructArray.from_arrays([_ids_array(coded), pa.array(same, pa.bool_())], ["piece_ids", "round_trip"])
 
     return encode(text)
 
@@ -207,7 +228,5 @@ def piece_report(docs: DataFrame, model: str | None = None) -> DataFrame:
     has no pieces and counts as empty.
     """
     vocabulary = PieceVocabulary.load(model or default_pieces())
-    coded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = coded.withColumn("piece_ids", piece_ids(F.col("text"), vocabulary, docs))
-    same = piece_text(F.col("piece_ids"), vocabulary, docs) == F.col("text")
-    return coded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("round_trip"))
+    checked = docs.select("doc_id", checked_pieces(F.col("text"), vocabulary, docs).alias("pieces"))
+    return checked.select("doc_id", "pieces.piece_ids", F.size("pieces.piece_ids").alias("n_pieces"), "pieces.round_trip")

@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, scratch: Scr
     target = files.shared_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([END_ID], dtype="<u4").tobytes()
+        encode, end = encoder(tokenizer).encode_all, np.array([END_ID], dtype="<u4").tobytes()
         store, base = pyarrow.fs.FileSystem.from_uri(target)
         place = TaskContext.get().partitionId()
         path = f"{base}/tokens-{place:06d}-{uuid.uuid4().hex}.bin"
@@ -80,8 +80,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, scratch: Scr
 
             waiting = 0
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = encode(text.as_py()) + end
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encode(text.as_py() for text in batch.column(1))):
+                    ids += end
                     held.append(ids)
                     doc_ids.append(doc_id)
                     lengths.append(len(ids) // 4)

@@ -11,12 +11,15 @@ is one that contains an added token of the vocabulary, such as an end mark.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
 END_ID = 2
 _REMEMBERED = 400_000
+_LONGEST = 64
+_TOGETHER = 1 << 21
 
 
 def default_tokenizer() -> str:
@@ -27,8 +30,8 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Encodes texts into little-endian unsigned 32-bit ids, remembering words.
 
-    At most ``remembered`` words are kept in each of two generations; when the
-    younger is full it becomes the older one, so frequent words stay.
+    At most ``remembered`` words of up to 64 characters are kept in each of two generations;
+    when the younger is full it becomes the older one, so frequent words stay.
     """
 
     def __init__(self, path: str, remembered: int = _REMEMBERED):
@@ -38,10 +41,11 @@ class WordEncoder:
         self._added = [token.content for token in self._library.get_added_tokens_decoder().values()]
         size = self._library.get_vocab_size()
         self._leads = np.array([(self._library.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self._stops = {mark: self._whole(mark).tobytes() for mark in ".,"}
+        self._stops = {mark: self._whole(mark).tobytes() for mark in ".,;:!?)"}
         self._limit = remembered
         self._young: dict[str, bytes | None] = {}
         self._old: dict[str, bytes | None] = {}
+        self._long: list[str] = []
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self._library.encode(text, add_special_tokens=False).ids, dtype="<u4")
@@ -50,7 +54,7 @@ class WordEncoder:
         """Encode unseen words, all in one text: each begins at an id whose token starts with a space.
 
         A word that is empty or begins with white space belongs to a longer run
-        of white space and is remembered as None.  Letters and a full stop or comma after
+        of white space and is remembered as None.  Letters and one punctuation mark after
         them never share an id, so such a word is put together from its parts.
         """
         fresh, stopped = set(), []
@@ -67,6 +71,7 @@ class WordEncoder:
                 fresh.add(word)
         if fresh:
             self._encode_words(list(fresh))
+        self._long += [word for word in (*words, *fresh) if len(word) > _LONGEST]
         for word in stopped:
             self._young[word] = self._young[word[:-1]] + self._stops[word[-1]]
 
@@ -82,22 +87,40 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; NULL and empty texts have none."""
-        if not text:
-            return b""
-        if any(token in text for token in self._added):
-            return self._whole(text).tobytes()
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; the new words of about 2 million characters are learned at once."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size > _TOGETHER:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         if len(self._young) > self._limit:
             self._young, self._old = {}, self._young
-        first, *words = text.split(" ")
-        unseen = set(words).difference(self._young)
+        young = self._young
+        parts = [text.split(" ") for text in texts]
+        unseen = {word for words in parts for word in words[1:] if word not in young}
         if unseen:
             self._learn(unseen)
-        young = self._young
-        try:
-            rest = b"".join([young[word] for word in words])
-        except TypeError:  # a run of white space
-            return self._whole(text).tobytes()
-        return (self._whole(first).tobytes() if first else b"") + rest
+        for text, (first, *words) in zip(texts, parts):
+            if any(token in text for token in self._added):
+                yield self._whole(text).tobytes()
+                continue
+            try:
+                rest = b"".join([young[word] for word in words])
+            except TypeError:  # a run of white space
+                yield self._whole(text).tobytes()
+                continue
+            yield (self._whole(first).tobytes() if first else b"") + rest
+        for word in self._long:
+            young.pop(word, None)
+        self._long = []
 
 
 @lru_cache(maxsize=2)
