@@ -1,15 +1,18 @@
-"""A load stopped part-way and restarted ends like one clean load."""
+"""Loads into the stored raw table: stopped, repeated, corrected and mixed."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vacancy_analytics import jobs
-from vacancy_analytics.plans.load import load_errors, load_pages
+from vacancy_analytics.operators.ingest import PageLoad
+from vacancy_analytics.plans.load import load_errors, load_pages, new_postings, store_load
 from vacancy_analytics.schemas import RAW_COLUMNS, RAW_POSTINGS
 from vacancy_analytics.sources.tables import read_raw_postings, read_table
 
@@ -18,51 +21,57 @@ def _rows(df):
     return sorted(tuple(r) for r in df.select(*RAW_COLUMNS).collect())
 
 
-def test_interrupted_load_resumes_to_one_clean_load(spark):
-    folder = data_dir("odd")
-    raw_path = os.path.join(tempfile.mkdtemp(prefix="raw-"), "raw_postings")
-    stored = read_table(spark, folder, "raw_postings")
-    stored.write.parquet(raw_path)
-    pages = read_table(spark, folder, "search_pages")
-    countries = read_table(spark, folder, "search_countries")
-    categories = read_table(spark, folder, "search_categories")
-    expected_new = _rows(jobs.ingest_search_pages(spark, folder))
-    assert expected_new
-
-    outcomes = []
-    for _ in range(3):
-        outcome = load_pages(
-            spark, pages, countries, categories, raw_path, "run-1", stop_after=1, max_records_per_file=300
-        )
-        outcomes.append(outcome)
-        current = read_raw_postings(spark, raw_path)
-        assert current.count() == current.select("job_id").distinct().count()
-    assert not outcomes[0].finished
-    final = load_pages(spark, pages, countries, categories, raw_path, "run-1", max_records_per_file=300)
-    assert final.finished
-
-    table = read_raw_postings(spark, raw_path)
-    assert _rows(table) == sorted(_rows(stored) + expected_new)
-
-    again = load_pages(spark, pages, countries, categories, raw_path, "run-2")
-    assert again.finished and again.files_published in (0, 1)
-    assert read_raw_postings(spark, raw_path).count() == table.count()
-
-    errors = load_errors(spark, raw_path, "run-1")
-    assert errors.count() == jobs.ingest_load_errors(spark, folder).count()
-
-
-def test_first_load_into_missing_table(spark):
-    folder = data_dir("odd")
-    raw_path = os.path.join(tempfile.mkdtemp(prefix="raw-"), "raw_postings")
-    pages = read_table(spark, folder, "search_pages")
-    countries = read_table(spark, folder, "search_countries")
-    categories = read_table(spark, folder, "search_categories")
-    load_pages(spark, pages, countries, categories, raw_path, "first")
-    table = read_raw_postings(spark, raw_path)
-    empty = spark.createDataFrame([], RAW_POSTINGS)
-    from vacancy_analytics.operators.ingest import PageLoad
-
-    expected = PageLoad(pages, countries, categories).new_postings(empty)
-    assert table.count() == expected.count()
-    assert table.where(F.col("job_id").isNull()).count() == 0
+@pytest.fixture
+def landed(spark):
+    names = ("search_pages", "search_countries", "search_categories")
+    return [read_table(spark, data_dir("odd"), name) for name in names]
+
+
+@pytest.fixture
+def raw_path():
+    return os.path.join(tempfile.mkdtemp(prefix="raw-"), "raw_postings")
+
+
+def test_a_stopped_load_adds_nothing_and_a_repeated_one_replaces_itself(spark, landed, raw_path):
+    stored = read_table(spark, data_dir("odd"), "raw_postings")
+    store_load(stored, raw_path, "before")
+    expected = _rows(jobs.ingest_search_pages(spark, data_dir("odd")))
+    pages, *lists = landed
+    damaged = F.when(F.col("page") == 2, F.raise_error(F.lit("stopped")).cast("string")).otherwise(F.col("body"))
+    with pytest.raises(PySparkException):
+        load_pages(spark, pages.withColumn("body", damaged), *lists, raw_path, "one")
+    assert _rows(read_raw_postings(spark, raw_path)) == _rows(stored)
+    for load_id, added in (("one", len(expected)), ("one", len(expected)), ("two", 0)):
+        assert load_pages(spark, *landed, raw_path, load_id).rows_added == added
+        assert _rows(read_raw_postings(spark, raw_path)) == sorted(_rows(stored) + expected)
+    assert load_errors(spark, raw_path, "one").count() == jobs.ingest_load_errors(spark, data_dir("odd")).count()
+
+
+def test_a_load_without_new_rows_takes_its_old_ones_back(spark, landed, raw_path):
+    pages, *lists = landed
+    assert load_pages(spark, *landed, raw_path, "it's first").rows_added > 0
+    assert load_pages(spark, pages.limit(0), *lists, raw_path, "it's first").rows_added == 0
+    assert read_raw_postings(spark, raw_path).count() == 0
+    expected = PageLoad(*landed).new_postings(spark.createDataFrame([], RAW_POSTINGS))
+    load_pages(spark, *landed, raw_path, "second")
+    assert _rows(read_raw_postings(spark, raw_path)) == _rows(expected)
+
+
+def test_stored_rows_stay_in_their_buckets_during_a_load(spark, landed, raw_path):
+    store_load(read_table(spark, data_dir("odd"), "raw_postings"), raw_path, "before")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = new_postings(PageLoad(*landed), raw_path, "next")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-*")) for line in plan.splitlines()]
+    at = next(i for i, (_, node) in enumerate(lines) if "Bucketed: true" in node)
+    above, depth = [], lines[at][0]
+    for indent, node in reversed(lines[:at]):
+        if indent < depth:
+            above.append(node)
+            depth = indent
+            if "SortMergeJoin" in node:
+                break
+    assert "LeftAnti" in above[-1] and not any("Exchange" in node for node in above)

@@ -13,6 +13,10 @@ import datetime as _dt
 RESULTS_PER_PAGE = 50
 MAX_PAGES = 4
 
+# Buckets of the stored raw table, by advert id.  All loads into one table must
+# agree on it; large tables want as many as spark.sql.shuffle.partitions.
+RAW_BUCKETS = 16
+
 # Postings older than this many days are outside the search scope.
 MAX_DAYS_OLD = 30
 

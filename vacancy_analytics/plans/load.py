@@ -1,112 +1,81 @@
-"""Loading landed pages into the stored raw posting table, safely restartable.
-
-A load runs in two steps, each recorded in a progress folder beside the raw
-table (``<raw>._loads/<load_id>``):
-
-1. *Stage*: one distributed job computes the load's new postings (winners not
-   yet stored) and writes them, with the load's errors, into the progress
-   folder; a ``_STAGED`` marker records that staging finished.
-2. *Publish*: each staged data file is renamed into the raw table's folder
-   under a name derived from the load id.  A rename either happened or not,
-   so readers of the raw table only ever see whole files, and a restart
-   skips files whose target already exists.  ``_DONE`` marks the end.
-
-A load stopped at any point and started again with the same id therefore
-ends exactly like one uninterrupted load, and loading the same pages again
-under a new id adds nothing, because its candidates are already stored.
-
-A load first finishes every other load that was staged but not fully published,
-so that no advert id is stored twice whatever the order in which loads stop and
-go on.  Loads into one table must not run at the same time.  A load id stands
-for one set of pages; using it for another is refused.
+"""Loading landed pages into the stored raw posting table.
+
+The raw table is partitioned by load and bucketed by advert id.  Every load owns one
+partition and writes it with Spark's dynamic partition overwrite: the rows are written
+aside and take their place when all of them are there.  A load that was stopped has
+therefore added nothing, and running a load again replaces its own rows, whether its pages
+have been corrected since or not.  Rows of other loads are never touched.
+
+A load adds the postings whose ids no *other* load has stored.  Stored rows stay in their
+buckets while they are compared; only the new postings move.  Loads into one table must not
+run at the same time.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancy_analytics.config import MAX_PAGES, RESULTS_PER_PAGE
+from vacancy_analytics.config import MAX_PAGES, RAW_BUCKETS, RESULTS_PER_PAGE
 from vacancy_analytics.operators.ingest import PageLoad
-from vacancy_analytics.schemas import LANDING_KEY
+from vacancy_analytics.schemas import RAW_COLUMNS, RAW_POSTINGS
 from vacancy_analytics.sources import files
-from vacancy_analytics.sources.tables import read_raw_postings
 
 
 @dataclass
 class LoadOutcome:
     load_id: str
-    files_published: int
-    finished: bool
-    progress_dir: str
+    rows_added: int
 
 
-def progress_dir(raw_path: str, load_id: str) -> str:
-    return f"{raw_path.rstrip('/')}._loads/{load_id}"
+def raw_table(spark: SparkSession, raw_path: str, buckets: int = RAW_BUCKETS) -> str:
+    """The name under which this session knows the raw table at ``raw_path``; made if it is new.
 
+    ``buckets`` must be the same for all loads into a table.  With at least as many buckets as
+    ``spark.sql.shuffle.partitions``, joins on the advert id leave the table where it is.
+    """
+    uri = files.shared_uri(spark, raw_path)
+    name = f"raw_postings_{hashlib.sha256(uri.encode()).hexdigest()[:16]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_POSTINGS.fields)
+    location = uri.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, load_id string) USING parquet "
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (load_id) "
+        f"CLUSTERED BY (job_id) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return name
 
-def describe_pages(pages: DataFrame) -> str:
-    """Number and checksum of the landings in ``pages``, to recognise the same input."""
-    key = F.xxhash64(*LANDING_KEY, "fetched_at", "status").cast("decimal(38,0)")
-    return "{}-{}".format(*pages.agg(F.count(F.lit(1)), F.sum(key)).first())
 
+def store_load(rows: DataFrame, raw_path: str, load_id: str, buckets: int = RAW_BUCKETS) -> LoadOutcome:
+    """Make ``rows`` the rows of one load in the raw table, in place of any it had."""
+    spark = rows.sparkSession
+    table = raw_table(spark, raw_path, buckets)
+    before = _load_files(spark, table, load_id)
+    rows = rows.select(*RAW_COLUMNS, F.lit(load_id).alias("load_id"))
+    rows.repartition(buckets, "job_id").write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+    if before and before == _load_files(spark, table, load_id):
+        # a dynamic overwrite leaves a partition alone that gets no rows
+        name = load_id.replace("\\", "\\\\").replace("'", "\\'")
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in RAW_POSTINGS.fields)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_id = '{name}') SELECT {nothing} WHERE false")
+        spark.catalog.refreshTable(table)
+    return LoadOutcome(load_id, spark.table(table).where(F.col("load_id") == load_id).count())
 
-def finish_other_loads(spark: SparkSession, raw_path: str, load_id: str) -> None:
-    """Publish what other loads have staged but not finished."""
-    for folder in files.list_folders(spark, f"{raw_path.rstrip('/')}._loads"):
-        other = files.basename(folder)
-        staged, done = (files.exists(spark, f"{folder}/{m}") for m in ("_STAGED", "_DONE"))
-        if other != load_id and staged and not done:
-            publish_staged(spark, raw_path, other)
 
+def _load_files(spark: SparkSession, table: str, load_id: str) -> set[str]:
+    """Names of a load's files in the raw table, about one per bucket."""
+    rows = spark.table(table).where(F.col("load_id") == load_id)
+    return {r[0] for r in rows.select("_metadata.file_name").distinct().collect()}
 
-def stage_load(
-    spark: SparkSession,
-    pages: DataFrame,
-    search_countries: DataFrame,
-    search_categories: DataFrame,
-    raw_path: str,
-    load_id: str,
-    page_size: int = RESULTS_PER_PAGE,
-    max_pages: int = MAX_PAGES,
-    max_records_per_file: int = 1_000_000,
-    input_name: str = "",
-) -> str:
-    """Compute and stage the load's new postings and errors once; return the progress folder."""
-    state = progress_dir(raw_path, load_id)
-    if files.exists(spark, f"{state}/_STAGED"):
-        return state
-    stored = read_raw_postings(spark, raw_path)
-    load = PageLoad(pages, search_countries, search_categories, page_size, max_pages)
-    (
-        load.new_postings(stored)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .parquet(f"{state}/rows")
-    )
-    load.errors().write.mode("overwrite").parquet(f"{state}/errors")
-    files.write_marker(spark, f"{state}/_STAGED", input_name)
-    return state
-
-
-def publish_staged(spark: SparkSession, raw_path: str, load_id: str, stop_after: int | None = None) -> LoadOutcome:
-    """Move staged files into the raw table; ``stop_after`` limits this call to that many moves."""
-    state = progress_dir(raw_path, load_id)
-    files.mkdirs(spark, raw_path)
-    moved = 0
-    for src in files.list_data_files(spark, f"{state}/rows"):
-        target = f"{raw_path.rstrip('/')}/load-{load_id}-{files.basename(src)}"
-        if files.exists(spark, target):
-            continue
-        if stop_after is not None and moved >= stop_after:
-            return LoadOutcome(load_id, moved, False, state)
-        if not files.rename(spark, src, target):
-            raise RuntimeError(f"could not publish {src}")
-        moved += 1
-    files.write_marker(spark, f"{state}/_DONE", load_id)
-    return LoadOutcome(load_id, moved, True, state)
+
+def new_postings(load: PageLoad, raw_path: str, load_id: str, buckets: int = RAW_BUCKETS) -> DataFrame:
+    """The postings of a load whose ids no other load has stored."""
+    stored = load.winners.sparkSession.table(raw_table(load.winners.sparkSession, raw_path, buckets))
+    return load.new_postings(stored.where(F.col("load_id") != load_id))
 
 
 def load_pages(
@@ -116,26 +85,20 @@ def load_pages(
     search_categories: DataFrame,
     raw_path: str,
     load_id: str,
-    stop_after: int | None = None,
-    input_name: str | None = None,
-    **options,
+    page_size: int = RESULTS_PER_PAGE,
+    max_pages: int = MAX_PAGES,
+    buckets: int = RAW_BUCKETS,
 ) -> LoadOutcome:
-    """Run (or resume) one load of landed pages into the raw table at ``raw_path``.
+    """Run one load of landed pages into the raw table at ``raw_path``, or run it again."""
+    load = PageLoad(pages, search_countries, search_categories, page_size, max_pages)
+    load.errors().write.mode("overwrite").parquet(_errors_path(raw_path, load_id))
+    return store_load(new_postings(load, raw_path, load_id, buckets), raw_path, load_id, buckets)
 
-    ``input_name`` identifies the pages if the caller knows a name for them;
-    otherwise they are counted and hashed.
-    """
-    state = progress_dir(raw_path, load_id)
-    input_name = input_name or describe_pages(pages)
-    if (files.read_marker(spark, f"{state}/_STAGED") or input_name) != input_name:
-        raise ValueError(f"load {load_id} has already been used for other pages")
-    if files.exists(spark, f"{state}/_DONE"):
-        return LoadOutcome(load_id, 0, True, state)
-    finish_other_loads(spark, raw_path, load_id)
-    stage_load(spark, pages, search_countries, search_categories, raw_path, load_id, input_name=input_name, **options)
-    return publish_staged(spark, raw_path, load_id, stop_after)
+
+def _errors_path(raw_path: str, load_id: str) -> str:
+    return f"{raw_path.rstrip('/')}._errors/{load_id}"
 
 
 def load_errors(spark: SparkSession, raw_path: str, load_id: str) -> DataFrame:
-    """The error table written by a load."""
-    return spark.read.parquet(f"{progress_dir(raw_path, load_id)}/errors")
+    """The failures that a load met: pages that ended a pull, and postings without an id."""
+    return spark.read.parquet(_errors_path(raw_path, load_id))

@@ -29,7 +29,7 @@ def read_raw_postings(spark: SparkSession, path: str) -> DataFrame:
     """The stored raw posting table; a table not yet created reads as empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], RAW_POSTINGS)
-    return spark.read.schema(RAW_POSTINGS).parquet(path)
+    return spark.read.schema(RAW_POSTINGS).parquet(path).select(*RAW_POSTINGS.names)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

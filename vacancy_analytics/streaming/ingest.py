@@ -3,7 +3,7 @@
 Every micro-batch of landed pages is kept in a landing table, partitioned by stream,
 batch and run, so that a batch reads only the runs it touches.  The pulls touched by the batch are then loaded from all their
 landed pages with :func:`vacancy_analytics.plans.load.load_pages`, under a
-load id derived from the stream and the batch id, so a replayed batch resumes its own load
+load id derived from the stream and the batch id, so a replayed batch replaces its own rows
 and a pull whose later pages arrive in a later batch is completed then.
 Postings already stored are never appended again.
 
@@ -52,7 +52,7 @@ def _load_batch(
     landed = landed.where(in_runs | F.col("run_id").isNull() if None in runs else in_runs)
     pages = landed.join(batch.select(*PULL_KEY).distinct(), PULL_KEY, "left_semi")
     load_id = f"stream-{stream}-{batch_id:012d}"
-    load_pages(spark, pages, search_countries, search_categories, raw_path, load_id, input_name=load_id)
+    load_pages(spark, pages, search_countries, search_categories, raw_path, load_id)
 
 
 def start_ingest_stream(
