@@ -54,6 +54,9 @@ def _lookups(spark):
         ('{"results": []}}', True, None, 0),
         ("{'results': []}", True, None, 0),
         ('{"results": [', True, None, 0),
+        ('{"count": 1, "count": 2, "results": []}', False, 2, 0),
+        ('{"count": 1, "count": 2, "results": []}}', True, None, 0),
+        ('{"count": 3, "results": [{"id": "1", "id": "2"}, {"id": "3"}]}', False, 3, 2),
     ],
 )
 def test_only_unreadable_json_fails_a_page(spark, body, failed, count, results):
@@ -68,6 +71,15 @@ def test_good_fields_survive_beside_a_bad_one(spark):
     assert posting.location.area == ["UK"]
 
 
+def test_a_posting_that_repeats_names_keeps_its_fields(spark):
+    body = """{"results": [{"id": 1, "id": 7, "title": "Fitter", "salary_min": "much", "salary_max": 5.5, "company": null,
+        "location": {"area": ["UK", "York"], "display_name": "a", "display_name": "York"}}], "mean": 3.5}"""
+    page = decode_pages(spark.createDataFrame([_page(1, 1, body)], SEARCH_PAGES)).first()
+    posting = page.results[0]
+    assert (posting.id, posting.title, posting.salary_min, posting.salary_max) == ("7", "Fitter", None, 5.5)
+    assert (posting.location.area, posting.location.display_name, page.reported_mean) == (["UK", "York"], "York", 3.5)
+
+
 def test_mixed_loads_store_every_id_once_and_take_corrected_pages(spark):
     target = f"{tempfile.mkdtemp(prefix='loads-')}/raw"
     first = spark.createDataFrame([_page(1, 1, _body(1, 2, 3))], SEARCH_PAGES)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import categories_df, clean_set, countries_seed_df, raw_df, row
+from vacancy_analytics import jobs
 from vacancy_analytics.operators import quality
 from vacancy_analytics.plans.warehouse import Warehouse
 
@@ -191,3 +192,15 @@ def test_disclosure_change_by_company(spark):
     assert (acme.last_month, acme.last_postings, acme.last_rate, acme.rate_change) == (dt.date(2026, 8, 1), 1, 1.0, 0.5)
     gamma = got["gamma"]
     assert (gamma.first_rate, gamma.last_month, gamma.last_rate, gamma.rate_change) == (0.0, dt.date(2026, 7, 1), None, None)
+
+
+def test_location_reports_on_hand_made_rows(spark, tmp_path):
+    places = [("gb", '["UK","North"]'), ("ie", '["UK","North"]'), ("gb", '["UK","North"]'), ("gb", "[]"), (" ", '["UK"]')]
+    raw = raw_df(spark, [row(job_id=str(i), country=c, location_area=a) for i, (c, a) in enumerate(places)])
+    raw.write.parquet(f"{tmp_path}/raw_postings.parquet")
+    categories_df(spark).write.parquet(f"{tmp_path}/search_categories.parquet")
+    countries_seed_df(spark).write.parquet(f"{tmp_path}/country_codes.parquet")
+    profile = {tuple(r) for r in jobs.location_granularity_profile(spark, str(tmp_path)).collect()}
+    assert profile == {("gb", 2, 2), ("ie", 2, 1), ("gb", 0, 1), (None, 1, 1)}
+    shared = [r.n_records for r in jobs.location_key_collisions(spark, str(tmp_path)).collect()]
+    assert shared == [2]

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacancy_analytics.config import NULL_KEY_PART, UNKNOWN
-from vacancy_analytics.functions.text import clean, json_document
+from vacancy_analytics.functions.text import clean, is_document, json_document
 
 
 def parse_area(location_area: Column, strict: bool = True) -> Column:
@@ -18,7 +18,7 @@ def parse_area(location_area: Column, strict: bool = True) -> Column:
     """
     text = clean(location_area)
     parsed = F.from_json(text, "array<string>")
-    invalid = text.isNotNull() & json_document(text).isNull()
+    invalid = text.isNotNull() & ~is_document(json_document(text))
     if not strict:
         return F.when(~invalid, parsed)
     return F.when(invalid, F.raise_error(F.concat(F.lit("location_area is not JSON: "), text)).cast("array<string>")).otherwise(parsed)

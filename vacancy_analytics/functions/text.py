@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from vacancy_analytics.config import SPACES, UNKNOWN
 
@@ -65,14 +66,46 @@ def date_key(day: Column) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
 
 
+_END = "end of text"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _listed(text: Column) -> Column:
+    """The text as the first item of a JSON list and an end mark as the second.
+
+    A parser stops at the end of the first value it finds, so a text with anything after
+    its value would pass on its own; here the end mark is then missing or out of place.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+
+
 def json_document(text: Column) -> Column:
-    """The value of a text that is exactly one JSON value, at path ``$.v``; NULL for any other text.
+    """The value of a JSON text at path ``$[0]``; :func:`is_document` says whether it has one.
 
-    The parser stops at the end of the first value, so the text is read inside a
-    list and inside an object: whatever follows the value breaks one of the two.
+    Objects that repeat a member name are refused; :func:`plain_json` reads them.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(listed.isNotNull(), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))))
+    return F.try_parse_json(_listed(text))
+
+
+def is_document(parsed: Column) -> Column:
+    """Whether a text read by :func:`json_document` is exactly one JSON value."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _END, F.lit(False))
+
+
+def plain_json(text: Column) -> Column:
+    """The text if it is exactly one JSON value, repeated member names allowed; else NULL."""
+    items = F.from_json(_listed(text), "array<string>", _STRICT_JSON)
+    return F.when(F.try_element_at(items, F.lit(2)) == _END, text)
+
+
+def read_plain_json(text: Column, kind: DataType) -> Column:
+    """A JSON text as ``kind``.  Of repeated members the last counts; a part of another type is NULL."""
+    if isinstance(kind, StructType):
+        members = F.from_json(text, ", ".join(f"`{f.name}` string" for f in kind.fields), _STRICT_JSON)
+        return F.struct(*[read_plain_json(members[f.name], f.dataType).alias(f.name) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return F.transform(F.from_json(text, "array<string>", _STRICT_JSON), lambda item: read_plain_json(item, kind.elementType))
+    return text.try_cast(kind)
 
 
 def predicted_flag(raw_flag: Column | str, strict: bool = True) -> Column:

@@ -24,11 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancy_analytics.config import TAG_TYPES, UNKNOWN
-from vacancy_analytics.operators.marts import CATEGORY_PULLS_SQL
-from vacancy_analytics.operators.reports import (
-    CATEGORY_DIMENSION_SQL,
-    STAGED_POSTINGS_SQL,
-)
+
 from vacancy_analytics.schemas import CHECK_RESULT
 
 MONTH_NAMES = [
@@ -325,13 +321,6 @@ def _values_branch(relation: str, column: str, source: str, allowed: str) -> str
             f"count(distinct {column}) filter (where {column} not in ({allowed})) as failures from {source}")
 
 
-def _orphans_branch(relation: str, column: str, source: str, parent: str, parent_column: str) -> str:
-    return (f"select '{relation}' as relation, 'relationships' as check_kind, '{column}' as column_name, "
-            f"count(*) as failures from {source} "
-            f"where {column} is not null and {column} not in "
-            f"(select {parent_column} from {parent} where {parent_column} is not null)")
-
-
 RAW_CHECKS_SQL = _checked(" union all ".join(
     ["select 'raw_postings' as relation, 'expression' as check_kind, null::varchar as column_name, "
      "count(*) filter (where salary_max < salary_min) as failures from raw_postings",
@@ -341,39 +330,3 @@ RAW_CHECKS_SQL = _checked(" union all ".join(
                  "ingested_at"]]
     + [_values_branch("raw_postings", "salary_is_predicted", "raw_postings", "'0', '1'")]
 ))
-
-CATEGORY_PULL_CHECKS_SQL = f"""
-with pulls as ({CATEGORY_PULLS_SQL})
-""" + _checked(" union all ".join([
-    "select 'stg_category_pulls' as relation, 'accepted_range' as check_kind, "
-    "'reported_mean_salary' as column_name, "
-    "count(*) filter (where reported_mean_salary < 10000 or reported_mean_salary > 250000) as failures "
-    "from pulls",
-    "select 'stg_category_pulls', 'accepted_range', 'reported_total_count', "
-    "count(*) filter (where reported_total_count < 0) from pulls",
-    _unique_branch("stg_category_pulls", "category_tag", "pulls"),
-    _null_branch("stg_category_pulls", "category_tag", "pulls"),
-    _null_branch("stg_category_pulls", "category_label", "pulls"),
-]))
-
-STAGED_CHECKS_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-staged as (
-    select *, posted_at as posted_at_utc, posted_date_key as date_key,
-           case when country_code = 'gb' then 'GBP' else 'UNKNOWN' end as currency,
-           category_key as category_tag
-    from s
-),
-pulls as ({CATEGORY_PULLS_SQL})
-""" + _checked(" union all ".join(
-    [_unique_branch("stg_postings", "job_id", "staged")]
-    + [_null_branch("stg_postings", c, "staged")
-       for c in ["granularity_level", "posted_at_utc", "location_key", "country_code", "currency", "job_id",
-                 "company_key", "country_name", "area_level_2", "area_level_3", "area_level_4",
-                 "is_salary_predicted", "date_key"]]
-    + [_values_branch("stg_postings", "granularity_level", "staged", "1, 2, 3, 4"),
-       _values_branch("stg_postings", "currency", "staged", "'GBP', 'UNKNOWN'"),
-       _values_branch("stg_postings", "contract_time", "staged", "'full_time', 'part_time'"),
-       _values_branch("stg_postings", "contract_type", "staged", "'permanent', 'contract'"),
-       _orphans_branch("stg_postings", "category_tag", "staged", "pulls", "category_tag")]
-))

@@ -14,16 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancy_analytics.config import (
-    CALENDAR_END,
-    CALENDAR_START,
-    DEFAULT_AS_OF,
-    DEFAULT_BUILT_AT,
-    MAX_DAYS_OLD,
-    NULL_KEY_PART,
-    OCCUPATION,
-    UNKNOWN,
-)
+from vacancy_analytics.config import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF, MAX_DAYS_OLD, OCCUPATION, UNKNOWN
 from vacancy_analytics.functions import (
     clean,
     company_key,
@@ -804,268 +795,6 @@ try_cast(
     as timestamptz)
 """
 
-# The staged postings restated in SQL: the cleaned columns, the flattened place
-# array (a JSON array of names, broadest first) and the instant and UTC day of
-# an ISO-8601 posting time (a date alone is midnight UTC, a time without offset
-# is UTC).
-STAGED_POSTINGS_SQL = f"""
-    select job_id, raw_job_id, raw_company, raw_category_tag, raw_flag, created, ingested_at, posted_at,
-           job_title, redirect_url,
-           category_key, category_label, company_name, company_key, salary_min, salary_max,
-           (salary_min + salary_max) / 2.0 as salary_mid,
-           salary_max - salary_min as salary_range_width,
-           is_salary_predicted, not is_salary_predicted as is_salary_disclosed,
-           contract_type, contract_time, country_code,
-           l1 as country_name,
-           coalesce(l2, '{UNKNOWN}') as area_level_2,
-           coalesce(l3, '{UNKNOWN}') as area_level_3,
-           coalesce(l4, '{UNKNOWN}') as area_level_4,
-           ((l1 is not null)::int + (l2 is not null)::int + (l3 is not null)::int
-               + (l4 is not null)::int) as granularity_level,
-           coalesce(l4, l3, l2, l1) as lowest_level_name,
-           md5(concat_ws('-', coalesce(l1, '{NULL_KEY_PART}'), coalesce(l2, '{NULL_KEY_PART}'),
-                         coalesce(l3, '{NULL_KEY_PART}'), coalesce(l4, '{NULL_KEY_PART}'))) as location_key,
-           (year(posted_day) * 10000 + month(posted_day) * 100 + day(posted_day))::int as posted_date_key
-    from (select *, timezone('UTC', posted_at)::date as posted_day from (
-        select nullif(trim(job_id), '') as job_id, job_id as raw_job_id, company as raw_company,
-               category_tag as raw_category_tag, salary_is_predicted as raw_flag, created, ingested_at,
-               nullif(trim(title), '') as job_title, nullif(trim(redirect_url), '') as redirect_url,
-               nullif(trim(category_tag), '') as category_key,
-               nullif(trim(category_label), '') as category_label,
-               nullif(trim(company), '') as company_name,
-               coalesce(lower(translate(nullif(trim(company), ''), 'İΣ', 'iσ')), '{UNKNOWN}') as company_key,
-               salary_min, salary_max,
-               case nullif(trim(salary_is_predicted), '') when '1' then true when '0' then false end
-                   as is_salary_predicted,
-               nullif(trim(contract_type), '') as contract_type,
-               nullif(trim(contract_time), '') as contract_time,
-               nullif(trim(country), '') as country_code,
-               nullif(trim(json_extract_string(area, '$[0]')), '') as l1,
-               nullif(trim(json_extract_string(area, '$[1]')), '') as l2,
-               nullif(trim(json_extract_string(area, '$[2]')), '') as l3,
-               nullif(trim(json_extract_string(area, '$[3]')), '') as l4,
-               {POSTING_TIME_SQL} as posted_at
-        from (
-            select *, nullif(trim(created), '') as t,
-                   case when json_type(try_cast(nullif(trim(location_area), '') as json)) = 'ARRAY'
-                        then try_cast(nullif(trim(location_area), '') as json) end as area
-            from raw_postings
-        )
-    ))
-"""
-
-# The calendar dimension restated in SQL, one row per day of the default range.
-CALENDAR_SQL = f"""
-    select d::timestamp as full_date,
-           (year(d) * 10000 + month(d) * 100 + day(d))::int as date_key,
-           year(d)::bigint as year_number, month(d)::bigint as month_of_year,
-           strftime(d, '%B') as month_name,
-           dayofweek(d)::bigint as day_of_week, strftime(d, '%A') as day_name
-    from (select range::date as d
-          from range(timestamp '{CALENDAR_START}', timestamp '{CALENDAR_END}', interval 1 day))
-"""
-
-# postings, disclosed and disclosure_rate over the rows of a group of staged rows.
-_DISCLOSURE_SQL_COLUMNS = """
-       count(*)::bigint as postings,
-       count(*) filter (where is_salary_disclosed)::bigint as disclosed,
-       avg(is_salary_disclosed::int)::double as disclosure_rate
-"""
-
-DISCLOSURE_BY_REGION_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL})
-select country_name, area_level_2, {_DISCLOSURE_SQL_COLUMNS}
-from s
-group by 1, 2
-"""
-
-DISCLOSURE_BY_COMPANY_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL})
-select company_key, max(company_name) as company_name, {_DISCLOSURE_SQL_COLUMNS}
-from s
-group by 1
-having count(*) >= 20
-"""
-
-DISCLOSURE_BY_CONTRACT_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL})
-select contract_type, contract_time, {_DISCLOSURE_SQL_COLUMNS}
-from s
-group by 1, 2
-"""
-
-# Calendar reports join every staged row to its day; days without rows stay.
-_CALENDAR_DISCLOSURE_SQL_COLUMNS = """
-       count(s.posted_date_key)::bigint as postings,
-       count(*) filter (where s.is_salary_disclosed)::bigint as disclosed,
-       avg(s.is_salary_disclosed::int)::double as disclosure_rate
-"""
-
-DISCLOSURE_BY_POSTED_MONTH_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}), calendar as ({CALENDAR_SQL})
-select c.year_number, c.month_of_year, c.month_name, {_CALENDAR_DISCLOSURE_SQL_COLUMNS}
-from calendar c left join s on s.posted_date_key = c.date_key
-group by 1, 2, 3
-"""
-
-DISCLOSURE_BY_WEEKDAY_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}), calendar as ({CALENDAR_SQL})
-select c.day_of_week, c.day_name, {_CALENDAR_DISCLOSURE_SQL_COLUMNS}
-from calendar c left join s on s.posted_date_key = c.date_key
-group by 1, 2
-"""
-
-POSTINGS_PER_DAY_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}), calendar as ({CALENDAR_SQL})
-select c.date_key, c.full_date,
-       count(s.posted_date_key)::bigint as postings,
-       count(*) filter (where s.is_salary_disclosed)::bigint as disclosed
-from calendar c left join s on s.posted_date_key = c.date_key
-group by 1, 2
-"""
-
-SALARY_STATS_BY_CATEGORY_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL})
-select category_key, is_salary_predicted,
-       count(*)::bigint as postings,
-       count(salary_mid)::bigint as with_range,
-       avg(salary_mid)::double as avg_mid,
-       min(salary_mid)::double as min_mid,
-       max(salary_mid)::double as max_mid,
-       avg(salary_range_width) filter (where salary_mid is not null)::double as avg_width
-from s
-group by 1, 2
-"""
-
-SALARY_BY_REGION_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL})
-select country_name, area_level_2, count(*)::bigint as n, avg(salary_mid)::double as avg_mid
-from s
-where salary_mid is not null
-group by 1, 2
-"""
-
-CONTRACT_MIX_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-counts as (select category_key, contract_time, count(*)::bigint as postings from s group by 1, 2)
-select category_key, contract_time, postings,
-       postings::double / sum(postings) over (partition by category_key) as share
-from counts
-"""
-
-COMPANY_CATEGORY_BREADTH_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL})
-select company_key,
-       count(*)::bigint as postings,
-       count(distinct category_key)::bigint as categories,
-       min(posted_date_key) as first_posted_date_key,
-       max(posted_date_key) as last_posted_date_key
-from s
-group by 1
-"""
-
-LOCATION_GRANULARITY_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL})
-select country_code, granularity_level, count(*)::bigint as postings
-from s
-group by 1, 2
-"""
-
-LOCATION_KEY_COLLISIONS_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-dim as (
-    select distinct location_key, country_code, country_name, area_level_2, area_level_3,
-           area_level_4, granularity_level, lowest_level_name,
-           concat_ws(' > ', country_name, area_level_2, area_level_3, area_level_4) as location_path
-    from s
-)
-select location_key, count(*)::bigint as n_records
-from dim
-group by 1
-having count(*) >= 2
-"""
-
-ROLLING_7DAY_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}), calendar as ({CALENDAR_SQL}),
-per_day as (
-    select c.date_key, c.full_date, count(s.posted_date_key) as postings
-    from calendar c left join s on s.posted_date_key = c.date_key
-    group by 1, 2
-)
-select d.date_key, sum(w.postings)::bigint as postings_7d, count(*)::int as days_in_window,
-       sum(w.postings)::double / count(*) as avg_7d
-from per_day d join per_day w on w.full_date between d.full_date - interval 6 day and d.full_date
-group by 1
-"""
-
-DISCLOSURE_BY_INGEST_DAY_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL})
-select timezone('UTC', ingested_at)::date as ingest_date, {_DISCLOSURE_SQL_COLUMNS}
-from s
-group by 1
-"""
-
-PREDICTED_GAP_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-means as (
-    select category_key,
-           count(*) filter (where not is_salary_predicted)::bigint as n_disclosed,
-           count(*) filter (where is_salary_predicted)::bigint as n_predicted,
-           avg(salary_mid) filter (where not is_salary_predicted)::double as mean_disclosed,
-           avg(salary_mid) filter (where is_salary_predicted)::double as mean_predicted
-    from s
-    where salary_mid is not null and is_salary_predicted is not null
-    group by 1
-)
-select *, mean_predicted - mean_disclosed as gap from means
-"""
-
-TOP_COMPANIES_PER_CATEGORY_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-counts as (
-    select category_key, company_key, count(*)::bigint as postings
-    from s where company_key <> '{UNKNOWN}'
-    group by 1, 2
-),
-ranked as (select *, rank() over (partition by category_key order by postings desc)::int as rank from counts)
-select category_key, rank, company_key, postings from ranked where rank <= 5
-"""
-
-COMPANY_NAME_VARIANTS_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL})
-select company_key, count(distinct raw_company)::bigint as n_variants,
-       list_sort(list(distinct raw_company)) as variants, count(*)::bigint as postings
-from s
-where company_name is not null
-group by 1
-having count(distinct raw_company) >= 2
-"""
-
-POSTING_AGE_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-ages as (
-    select category_key,
-           floor((epoch_us(ingested_at) - epoch_us(posted_at)) / 86400000000.0) as age
-    from s
-    where posted_at is not null and ingested_at is not null
-)
-select category_key, count(*)::bigint as n, avg(age)::double as avg_age_days,
-       max(age)::int as max_age_days, avg((age > {MAX_DAYS_OLD})::int)::double as share_over_30
-from ages
-group by 1
-"""
-
-POSTINGS_OUTSIDE_CALENDAR_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}), calendar as ({CALENDAR_SQL})
-select job_id, posted_date_key,
-       case when posted_date_key is null then 'no_date'
-            when posted_date_key < (select min(date_key) from calendar) then 'before_calendar'
-            when posted_date_key > (select max(date_key) from calendar) then 'after_calendar'
-            else 'not_in_calendar' end as reason
-from s
-where posted_date_key is null or posted_date_key not in (select date_key from calendar)
-"""
-
 
 LATEST_CATEGORY_PULLS_SQL = """
 with ranked as (
@@ -1081,124 +810,6 @@ select category_tag, reported_mean_salary, reported_total_count, category_label
 from ranked where rn = 1
 """
 
-SALARY_QUANTILES_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-ranked as (
-    select category_key, salary_mid,
-           row_number() over (partition by category_key order by salary_mid) as r,
-           count(*) over (partition by category_key) as n
-    from s where salary_mid is not null
-)
-select category_key, max(n)::bigint as n,
-       max(salary_mid) filter (where r = greatest(ceil(0.25 * n), 1))::double as p25,
-       max(salary_mid) filter (where r = greatest(ceil(0.5 * n), 1))::double as p50,
-       max(salary_mid) filter (where r = greatest(ceil(0.75 * n), 1))::double as p75
-from ranked
-group by 1
-"""
-
-# Class of a cleaned tag ``tag``: fixed classes for the non-occupation tags,
-# 'Occupation' for any other searched tag, NULL otherwise.
-_TAG_TYPE_SQL = """
-    case when tag = 'graduate-jobs' then 'Career stage'
-         when tag = 'part-time-jobs' then 'Contract type'
-         when tag in ('charity-voluntary-jobs', 'consultancy-jobs') then 'Employer type'
-         when tag in ('other-general-jobs', 'unknown') then 'Residual'
-         when tag in (select tag from search_categories) then 'Occupation' end
-"""
-
-CATEGORY_DIMENSION_SQL = f"""
-with pulls as (
-    select distinct mean, "count", nullif(trim(category_tag), '') as tag,
-           nullif(trim(category_label), '') as label
-    from raw_postings
-)
-select tag as category_key, label as category_label, mean as reported_mean_salary,
-       "count" as reported_total_count, {_TAG_TYPE_SQL} as tag_type
-from pulls
-"""
-
-DISCLOSURE_LATEST_PULLS_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-latest as ({LATEST_CATEGORY_PULLS_SQL}),
-occupations as (
-    select category_tag as category_key, category_label
-    from (select *, category_tag as tag from latest)
-    where {_TAG_TYPE_SQL} = 'Occupation'
-)
-select o.category_label,
-       count(*)::bigint as postings,
-       sum(s.is_salary_disclosed::int)::bigint as disclosed,
-       avg(s.is_salary_disclosed::int)::double as disclosure_rate
-from occupations o left join s on s.category_key = o.category_key
-group by o.category_key, o.category_label
-"""
-
-REPORTED_VS_OBSERVED_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-latest as ({LATEST_CATEGORY_PULLS_SQL})
-select l.category_tag, l.reported_mean_salary as reported_mean,
-       count(s.salary_mid)::bigint as n,
-       avg(s.salary_mid)::double as observed_mean,
-       avg(s.salary_mid) - l.reported_mean_salary as difference
-from latest l left join s on s.category_key = l.category_tag
-where l.category_tag is not null
-group by l.category_tag, l.reported_mean_salary
-"""
-
-DISCLOSURE_INTERVAL_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-counts as (
-    select category_key, count(is_salary_disclosed)::bigint as n,
-           count(*) filter (where is_salary_disclosed)::bigint as k
-    from (select *, category_key as tag from s)
-    where {_TAG_TYPE_SQL} = 'Occupation'
-    group by 1
-),
-rates as (select *, case when n > 0 then k::double / n end as p from counts)
-select category_key, n, k, p as rate,
-       (p + 1.96 * 1.96 / (2 * n) - 1.96 * sqrt(p * (1 - p) / n + 1.96 * 1.96 / (4 * n * n)))
-           / (1 + 1.96 * 1.96 / n) as lower,
-       (p + 1.96 * 1.96 / (2 * n) + 1.96 * sqrt(p * (1 - p) / n + 1.96 * 1.96 / (4 * n * n)))
-           / (1 + 1.96 * 1.96 / n) as upper
-from rates
-"""
-
-QUARANTINE_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-repeated as (select job_id from s where job_id is not null group by 1 having count(*) >= 2),
-checked as (
-    select s.raw_job_id as job_id,
-           list_filter([
-               case when salary_min is not null and salary_max is not null and salary_max < salary_min
-                    then 'salary_order' end,
-               case when raw_category_tag is null then 'null_category_tag' end,
-               case when raw_flag is null then 'null_salary_is_predicted' end,
-               case when raw_flag is not null and raw_flag not in ('0', '1') then 'bad_salary_is_predicted' end,
-               case when created is null then 'null_created' end,
-               case when created is not null and posted_at is null then 'bad_created' end,
-               case when r.job_id is not null then 'duplicate_job_id' end
-           ], lambda x: x is not null) as reasons
-    from s left join repeated r on r.job_id = s.job_id
-)
-select job_id, reasons from checked where len(reasons) > 0
-"""
-
-FACT_TABLE_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL})
-select job_id, job_title, redirect_url, category_key, company_key, location_key, posted_date_key,
-       salary_min, salary_max, salary_mid,
-       case when salary_min is not null and salary_max is not null then 'both'
-            when salary_max is not null then 'max_only'
-            when salary_min is not null then 'min_only'
-            else 'none' end as salary_bounds_available,
-       salary_range_width, is_salary_disclosed, is_salary_predicted,
-       case when country_code = 'gb' then 'GBP' else 'UNKNOWN' end as currency,
-       contract_type, contract_time,
-       timezone('UTC', ingested_at) as ingested_at_utc,
-       timestamp '{DEFAULT_BUILT_AT}' as built_at
-from s
-"""
 
 TITLE_TERMS_SQL = """
 with numbered as (
@@ -1227,51 +838,3 @@ where country in (select country_code from search_countries)
   and {POSTING_TIME_SQL}
       between timestamptz '{DEFAULT_AS_OF - dt.timedelta(days=MAX_DAYS_OLD)}' and timestamptz '{DEFAULT_AS_OF}'
 """
-
-DISCLOSURE_CHANGE_BY_COMPANY_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-months as (
-    select company_key, date_trunc('month', timezone('UTC', ingested_at))::date as month,
-           count(*) as n, count(is_salary_disclosed) as m,
-           count(*) filter (where is_salary_disclosed) as d
-    from s
-    where company_key <> '{UNKNOWN}' and ingested_at is not null
-    group by 1, 2
-),
-ranked as (
-    select *, case when m > 0 then d::double / m end as rate,
-           row_number() over (partition by company_key order by month) as from_first,
-           row_number() over (partition by company_key order by month desc) as from_last,
-           count(*) over (partition by company_key) as months_loaded
-    from months
-),
-ends as (
-    select company_key, max(months_loaded)::bigint as load_months,
-           max(month) filter (where from_first = 1) as first_month,
-           max(n) filter (where from_first = 1)::bigint as first_postings,
-           max(rate) filter (where from_first = 1) as first_rate,
-           max(month) filter (where from_last = 1) as last_month,
-           max(n) filter (where from_last = 1)::bigint as last_postings,
-           max(rate) filter (where from_last = 1) as last_rate
-    from ranked
-    where months_loaded >= 2
-    group by 1
-)
-select *, last_rate - first_rate as rate_change from ends
-"""
-
-SALARY_BAND_BY_LOCATION_DEPTH_SQL = f"""
-with s as ({STAGED_POSTINGS_SQL}),
-ranked as (
-    select granularity_level, salary_mid,
-           row_number() over (partition by granularity_level order by salary_mid) as r,
-           count(*) over (partition by granularity_level) as n
-    from s where salary_mid is not null
-)
-select granularity_level, max(n)::bigint as n,
-       max(salary_mid) filter (where r = greatest(ceil(0.25 * n), 1))::double as p25,
-       max(salary_mid) filter (where r = greatest(ceil(0.5 * n), 1))::double as p50,
-       max(salary_mid) filter (where r = greatest(ceil(0.75 * n), 1))::double as p75
-from ranked
-group by 1
-"""
