@@ -71,7 +71,7 @@ def test_publish_when_checks_pass_and_refuse_when_they_fail(spark):
     w = Warehouse(raw_df(spark, clean_set()), categories_df(spark), countries_seed_df(spark))
     out = {r.relation: (r.row_count, r.published) for r in publish_warehouse(w, target).collect()}
     assert out["fct_postings"] == (5, True) and out["dim_date"] == (365, True) and len(out) == 9
-    assert read_published(spark, f"{target}/dim_location").count() == 2
+    assert read_published(spark, target, "dim_location").count() == 2
     assert read_published(spark, f"{target}/quality_report").where(~F.col("passed")).count() == 0
 
     dirty = Warehouse(
@@ -79,7 +79,7 @@ def test_publish_when_checks_pass_and_refuse_when_they_fail(spark):
     )
     refused = {r.relation: r.published for r in publish_warehouse(dirty, target).collect()}
     assert not any(refused.values())
-    assert read_published(spark, f"{target}/fct_postings").count() == 5
+    assert read_published(spark, target, "fct_postings").count() == 5
     forced = {r.relation: r.published for r in publish_warehouse(dirty, target, allow_failures=True).collect()}
     assert all(forced.values())
-    assert read_published(spark, f"{target}/fct_postings").count() == 6
+    assert read_published(spark, target, "fct_postings").count() == 6

@@ -109,6 +109,8 @@ def test_refresh_builds_late_rows_and_survives_a_stop(spark):
     rows = [row(job_id=str(i), ingested_at=t) for i, t in enumerate(times)]
     target = tempfile.mkdtemp(prefix="fact-")
     built = dt.datetime(2026, 7, 1)
+    assert refresh_fact(spark, raw_df(spark, []), target, built) == 0
+    assert read_fact_table(spark, target).count() == 0
     assert refresh_fact(spark, raw_df(spark, rows[:2]), target, built) == 2
     # a build that listed its ids and was stopped before its facts were written
     raw_df(spark, rows[2:]).select("job_id").write.parquet(f"{target}/builds/build-000001-stopped/ids")

@@ -134,9 +134,10 @@ def _set_level(check: Check, relations: dict[str, DataFrame]) -> DataFrame:
         return repeated.agg(F.count(F.lit(1)).alias("failures"))
     if check.kind == "relationships":
         parent = relations[check.parent].select(F.col(check.parent_column).alias("_parent_key")).distinct()
-        child = df.select(F.col(check.column).alias("_child_key")).where(F.col("_child_key").isNotNull())
+        # one row per key meets the parent table, however many rows share a key
+        child = df.groupBy(F.col(check.column).alias("_child_key")).agg(F.count(F.lit(1)).alias("n")).where("_child_key is not null")
         orphans = child.join(parent, child["_child_key"] == parent["_parent_key"], "left_anti")
-        return orphans.agg(F.count(F.lit(1)).alias("failures"))
+        return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
     if check.kind == "country_mapping":
         return country_mapping_violations(df, relations[check.parent]).agg(F.count(F.lit(1)).alias("failures"))
     raise ValueError(check.kind)

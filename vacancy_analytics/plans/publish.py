@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vacancy_analytics.operators import quality
 from vacancy_analytics.plans.warehouse import Warehouse
 from vacancy_analytics.sources.scratch import Scratch
-from vacancy_analytics.sources.sinks import make_current, publish_version, stage_version, version_path
+from vacancy_analytics.sources.sinks import make_current, new_version, publish_version, version_path
 
 PUBLISH_SCHEMA = "relation string, row_count bigint, published boolean"
 
@@ -18,10 +18,11 @@ def publish_warehouse(w: Warehouse, target_dir: str, allow_failures: bool = Fals
 
     The checks run before anything is written to ``target_dir``, over a copy of the
     staged postings kept with the job's other intermediate tables.  The quality report
-    is always published.  When every check passes (or failures are allowed), each
-    relation is written as a new version and then all tables are switched to their
-    new versions; otherwise the old versions stay.  Returns one row per relation with
-    its row count and whether it was published.
+    is always published.  When every check passes (or failures are allowed), all
+    relations are written as one new release, and one step makes it the current one for
+    readers; otherwise the old release stays.  ``read_published(spark, target_dir, name)``
+    reads a relation.  Returns one row per relation with its row count and whether it was
+    published.
     """
     root = target_dir.rstrip("/")
     spark = w.spark
@@ -34,12 +35,12 @@ def publish_warehouse(w: Warehouse, target_dir: str, allow_failures: bool = Fals
     publish = allow_failures or not failed
     # with failures, values that can't be read must stop the publish, not turn into NULL
     relations = (w if failed and publish else checked).relations()
-    rows, staged = [], {}
+    rows, release = [], version_path(root, new_version())
     for name, df in relations.items():
         if publish:
-            staged[name] = stage_version(df, f"{root}/{name}")
-            df = spark.read.parquet(version_path(f"{root}/{name}", staged[name]))
+            df.write.parquet(f"{release}/{name}")
+            df = spark.read.parquet(f"{release}/{name}")
         rows.append((name, int(df.count()), publish))
-    for name, version in staged.items():
-        make_current(spark, f"{root}/{name}", version)
+    if publish:
+        make_current(spark, root, release.rsplit("/", 1)[1])
     return spark.createDataFrame(rows, PUBLISH_SCHEMA)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancy_analytics.operators import marts, staging
 from vacancy_analytics.operators.history import daily_company_names, merge_daily_names, versions_from_days
+from vacancy_analytics.schemas import RAW_POSTINGS
 from vacancy_analytics.sources import files
 from vacancy_analytics.sources.sinks import current_version, publish_version, read_published
 
@@ -20,8 +21,10 @@ def _finished_builds(spark: SparkSession, fact_dir: str) -> list[str]:
 
 
 def read_fact_table(spark: SparkSession, fact_dir: str) -> DataFrame:
-    """All finished builds of an incrementally maintained fact table."""
-    return spark.read.parquet(*[f"{f}/facts" for f in _finished_builds(spark, fact_dir)])
+    """All finished builds of an incrementally maintained fact table; none yet read as an empty table."""
+    nothing = marts.fct_postings(staging.stg_postings(spark.createDataFrame([], RAW_POSTINGS)))
+    builds = [f"{f}/facts" for f in _finished_builds(spark, fact_dir)]
+    return spark.read.schema(nothing.schema).parquet(*builds) if builds else nothing
 
 
 def refresh_fact(spark: SparkSession, raw: DataFrame, fact_dir: str, built_at: dt.datetime) -> int:

@@ -3,7 +3,8 @@
 A published table is a folder of immutable version folders plus small numbered
 ``_CURRENT-n`` files, of which the highest names the live version.  A publish writes a
 new version with one distributed write and then adds the next number with a rename, so
-at every moment a reader finds one whole version.  Older versions are left in place for readers still using them.
+at every moment a reader finds one whole version.  A version may hold several tables, which then
+all change in that one step.  Older versions are left in place for readers still using them.
 """
 
 from __future__ import annotations
@@ -17,16 +18,14 @@ from vacancy_analytics.sources import files
 
 def publish_version(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as a new version of the table at ``table_dir`` and make it current."""
-    version = stage_version(df, table_dir)
+    version = new_version()
+    df.write.parquet(version_path(table_dir, version))
     make_current(df.sparkSession, table_dir, version)
     return version
 
 
-def stage_version(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version of the table that readers do not see yet."""
-    version = f"version-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version_path(table_dir, version))
-    return version
+def new_version() -> str:
+    return f"version-{uuid.uuid4().hex}"
 
 
 def version_path(table_dir: str, version: str) -> str:
@@ -53,9 +52,9 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return files.read_marker(spark, newest) if newest else None
 
 
-def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current version of a published table."""
+def read_published(spark: SparkSession, table_dir: str, table: str = "") -> DataFrame:
+    """The current version of a published table, or of one of the tables published together."""
     version = current_version(spark, table_dir)
     if version is None:
         raise FileNotFoundError(f"nothing published at {table_dir}")
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{version.strip()}")
+    return spark.read.parquet(f"{version_path(table_dir, version.strip())}/{table}")
