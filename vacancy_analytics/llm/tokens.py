@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
@@ -20,6 +21,8 @@ END_ID = 2
 _REMEMBERED = 400_000
 _LONGEST = 64
 _TOGETHER = 1 << 21
+_PER_CALL = 30
+"""The library takes longer per word when it is given long texts."""
 
 
 def default_tokenizer() -> str:
@@ -48,10 +51,10 @@ class WordEncoder:
         self._long: list[str] = []
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self._library.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _learn(self, words: set[str]) -> None:
-        """Encode unseen words, all in one text: each begins at an id whose token starts with a space.
+        """Encode unseen words, a few in one text: each begins at an id whose token starts with a space.
 
         A word that is empty or begins with white space belongs to a longer run
         of white space and is remembered as None.  Letters and one punctuation mark after
@@ -69,8 +72,9 @@ class WordEncoder:
                     fresh.add(word[:-1])
             else:
                 fresh.add(word)
-        if fresh:
-            self._encode_words(list(fresh))
+        unknown = list(fresh)
+        for start in range(0, len(unknown), _PER_CALL):
+            self._encode_words(unknown[start : start + _PER_CALL])
         self._long += [word for word in (*words, *fresh) if len(word) > _LONGEST]
         for word in stopped:
             self._young[word] = self._young[word[:-1]] + self._stops[word[-1]]
@@ -105,7 +109,10 @@ class WordEncoder:
             self._young, self._old = {}, self._young
         young = self._young
         parts = [text.split(" ") for text in texts]
-        unseen = {word for words in parts for word in words[1:] if word not in young}
+        unseen: set[str] = set()
+        for words in parts:
+            unseen.update(islice(words, 1, None))
+        unseen = {word for word in unseen if word not in young}
         if unseen:
             self._learn(unseen)
         for text, (first, *words) in zip(texts, parts):
