@@ -150,6 +150,8 @@ def longest_previous_factors(array: SuffixArray, places: np.ndarray, later: bool
 
 def _copied_windows(windows: pa.Table, match: int, keep_first: bool) -> pa.RecordBatch:
     """Spans of copied windows in one suffix array, and the windows that other arrays must still see."""
+    # parts of one anchor may share an array, so its text follows the order of the documents
+    windows = windows.sort_by([("place", "ascending"), ("text_id", "ascending"), ("first", "ascending")]).combine_chunks()
     lengths = pc.binary_length(windows["around"]).to_numpy()
     begins = lengths.cumsum() - lengths
     text = np.frombuffer(b"".join(windows["around"].to_pylist()), dtype=np.uint8)
