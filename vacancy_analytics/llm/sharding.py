@@ -8,7 +8,8 @@ that still hold a cut.  Then every document moves once, to its final place.
 Equal texts share a shard.  The key is a hash of the text, so a cut never
 separates them, and a group heavy enough to upset a cut is placed whole on the
 emptiest shard before the rest is cut around it.  Only a group larger than a
-whole shard is divided, since sizes could not be equal otherwise.
+whole shard is divided, since sizes could not be equal otherwise; its documents are
+then placed one by one, heavy ones first.
 """
 
 from __future__ import annotations
@@ -87,38 +88,59 @@ def find_splitters(sized: DataFrame, cuts: list[float], slack: float) -> list[in
     return [found[i] for i in range(len(cuts))]
 
 
+def _heavy(sized: DataFrame, key: str, least: float) -> list[tuple[int, int]]:
+    """(key, bytes) of the keys whose rows have more than ``least`` bytes together."""
+    groups = sized.groupBy(key).agg(F.sum("size").alias("size"))
+    return [tuple(r) for r in groups.where(F.col("size") > least).collect()]
+
+
+def _with_keys(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """(row, size, group, own): each row of ``docs`` with its bytes, its text's key and a key of its own.
+
+    Rows without a doc_id are numbered and stored first, so that they keep their numbers.
+    """
+    row = F.struct("*").alias("row")
+    named = docs.where("doc_id is not null").select(row, _key(F.col("doc_id")).alias("own"))
+    nameless = docs.where("doc_id is null").select(row, _key(F.monotonically_increasing_id()).alias("own"))
+    rows, text = named.unionByName(scratch.store(nameless, "nameless")), F.col("row.text")
+    return rows.select("row", text_bytes(text).alias("size"), _key(F.coalesce(text, F.lit(""))).alias("group"), "own")
+
+
 def shard_by_bytes(docs: DataFrame, shards: int = 8, tolerance: float = 0.01) -> DataFrame:
     """The documents with size, shard (0 to shards - 1) and slot (gapless from 0 within the shard).
 
     ``tolerance`` is the share of a shard by which a cut may miss its place.  At
-    most ``shards / tolerance`` groups are heavy; only their keys reach the driver.
-    Input columns named size, shard or slot are replaced.
+    most ``2 * shards / tolerance`` groups and documents are heavy; only their keys reach the driver.
+    Input columns named size, shard or slot are replaced.  Rows that share both text and doc_id
+    are never divided.
     """
     scratch = Scratch(docs.sparkSession, "sharding")
-    rows = docs.select("doc_id", text_bytes(F.col("text")).alias("size"), _key(F.coalesce("text", F.lit(""))).alias("group"), _key(F.col("doc_id")).alias("own"))
+    rows = _with_keys(docs, scratch)
     sizes = scratch.store(rows.select("size", "group", "own"), "sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     share = total / shards
-    heavy = [tuple(r) for r in sizes.groupBy("group").agg(F.sum("size").alias("size")).where(F.col("size") > tolerance * share).collect()]
+    heavy = _heavy(sizes, "group", tolerance * share)
     divided = [key for key, size in heavy if size > share]
-    shard_of, room = place_heavy([g for g in heavy if g[1] <= share], total, shards)
+    heavy = [g for g in heavy if g[1] <= share]
+    if divided:
+        heavy += _heavy(sizes.where(F.col("group").isin(divided)), "own", tolerance * share)
+    shard_of, room = place_heavy(heavy, total, shards)
     key = F.when(F.col("group").isin(divided), F.col("own")).otherwise(F.col("group"))
-    light = sizes.where(~F.col("group").isin(list(shard_of))).select(key.alias("key"), "size")
+    light = sizes.select(key.alias("key"), "size").where(~F.col("key").isin(list(shard_of)))
     cuts = [sum(room[: i + 1]) for i in range(shards - 1)]
     splitters = find_splitters(light, cuts, tolerance * share / 2) if total else []
 
     shard = reduce(lambda a, b: a + b, [(key >= s).cast("int") for s in splitters], F.lit(0))
     for i in range(shards):
         if placed := [k for k, at in shard_of.items() if at == i]:
-            shard = F.when(F.col("group").isin(placed), F.lit(i)).otherwise(shard)
+            shard = F.when(key.isin(placed), F.lit(i)).otherwise(shard)
     slices = max(_LEAST_SLICES, math.ceil(share / _SLICE_BYTES))
     place = {"shard": shard, "slice": F.pmod(F.col("own"), F.lit(slices))}
 
     counts = sizes.withColumns(place).groupBy("shard", "slice").agg(F.count(F.lit(1)).alias("n"))
     starts = counts.selectExpr("shard", "slice", "sum(n) over (partition by shard order by slice) - n as start")
     moved = (
-        docs.select(F.struct("*").alias("row"), text_bytes(F.col("text")).alias("size"), _key(F.coalesce("text", F.lit(""))).alias("group"), _key(F.col("doc_id")).alias("own"))
-        .withColumns(place)
+        rows.withColumns(place)
         .withColumn("rank", F.expr("row_number() over (partition by shard, slice order by own)"))
         .join(starts, ["shard", "slice"])
     )
