@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -27,6 +29,40 @@ def test_texts_without_letters_and_far_texts_are_rejected(spark):
     assert [rows[i].lang for i in (-1, -2, -3)] == ["und"] * 3 and rows[-4].lang != "und"
 
 
+def test_languages_equal_a_plain_search_for_the_nearest_centroid(spark):
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("doc_id", "text", "lang")
+    model = language_id.learn_languages(docs)
+
+    def plain(text):
+        letters = [c if c >= 128 or chr(c).isalpha() else 32 for c in text.encode().lower()]
+        padded = [32, *letters, 32]
+        grams = Counter(g for g in zip(padded, padded[1:], padded[2:]) if g != (32, 32, 32))
+        places = Counter()
+        for (a, b, c), n in grams.items():
+            places[(a * 7919 + b * 613 + c * 31) % language_id.GRAMS] += n
+        vector = {p: math.log1p(n) * float(model.weights[p]) for p, n in places.items()}
+        length = math.sqrt(sum(v * v for v in vector.values()))
+        cosines = [sum(v * float(center[p]) for p, v in vector.items()) / length for center in model.centers]
+        return model.languages[model.language_of[cosines.index(max(cosines))]], max(cosines)
+
+    rows = docs.select("text", language_id.language_of(F.col("text"), model, docs).alias("found")).where(r"text rlike '\\p{L}'").limit(60).collect()
+    for r in rows:
+        name, score = plain(r.text)
+        assert r.found.lang == name and abs(r.found.score - score) < 1e-3
+
+
+def test_every_label_is_learned_from_whole_texts(spark):
+    # Invented languages: each has its own letters, which stand only behind a long run of digits.
+    rng = random.Random(9)
+    rows = []
+    for i in range(4800):
+        own = random.Random(i % 120).sample("abcdefghijklmnopqrstuvwxyz", 5)
+        rows.append((i, "7 " * 11_000 * (i % 40 == 0) + " ".join("".join(rng.choices(own, k=4)) for _ in range(40)), f"l{i % 120}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(8)
+    held = language_id.identify_languages(docs).where(is_held_out(F.col("doc_id"))).select("lang", "language.lang").toDF("lang", "found").collect()
+    assert len({r.lang for r in held}) > 100 and sum(r.lang == r.found for r in held) > 0.97 * len(held)
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark).withColumn("lang", F.lit(None).cast("string"))
     rows = language_id.identify_languages(docs).collect()

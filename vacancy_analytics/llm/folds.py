@@ -20,6 +20,6 @@ def may_learn(doc_id: Column) -> Column:
     return F.coalesce(_remainder(doc_id) != 2, F.lit(False))
 
 
-def sampled(doc_id: Column, share: float) -> Column:
+def sampled(doc_id: Column, share: Column | float) -> Column:
     """True for a fixed pseudo-random ``share`` of the ids, the same in every run."""
-    return F.pmod(F.xxhash64(doc_id, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
+    return F.pmod(F.xxhash64(doc_id, F.lit("sample")), F.lit(1 << 30)) < (F.lit(share) * (1 << 30)).cast("long")

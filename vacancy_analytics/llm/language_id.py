@@ -3,7 +3,8 @@
 A text becomes a vector of hashed three-byte n-grams of its lower-cased letters,
 weighted by TF-IDF and scaled to length one.  The training texts of each language
 are clustered, so that a language with several kinds of text gets a centroid for
-each.  A text takes the language of the centroid with the largest cosine.  A text
+each.  The n-grams of whole training texts are counted in Spark tasks, and only the
+vectors of a bounded sample are gathered for clustering.  A text takes the language of the centroid with the largest cosine.  A text
 that is much farther from its centroid than any training text was is rejected.
 """
 
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ UNKNOWN = "und"
 GRAMS = 4096
 CENTROIDS = 4
 SAMPLE = 4000
-MOST_LANGUAGES = 100
+LEAST_SAMPLE = 20
+"""Texts sampled of each language even where ``SAMPLE`` would allow fewer."""
+
 _FAR = 0.5
 _BLOCK = 256
 
@@ -73,9 +77,9 @@ class LanguageModel:
     least: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[bytes], languages: list[str]) -> LanguageModel:
-        counts = gram_vectors(texts)
-        weights = (np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
+    def fit(cls, counts: np.ndarray, languages: list[str]) -> LanguageModel:
+        """Learn from the damped n-gram counts of texts (see :func:`gram_vectors`) and their languages."""
+        weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
         rows, labels = _unit(counts * weights), np.array(languages, dtype=object)
         names = sorted(set(languages))
         centers, language_of, least = [], [], []
@@ -95,24 +99,41 @@ class LanguageModel:
         return self.language_of[best], score, score < self.least[best]
 
 
+def _sparse_vectors(texts: pa.Array) -> pa.Array:
+    """The non-zero damped n-gram counts of whole texts."""
+    parts = []
+    for at in range(0, len(texts), _BLOCK):
+        rows = gram_vectors([t.as_py() for t in texts[at : at + _BLOCK]])
+        text, gram = np.nonzero(rows)
+        offsets = pa.array(np.searchsorted(text, np.arange(len(rows) + 1)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in (gram.astype(np.int32), rows[text, gram])]
+        parts.append(pa.StructArray.from_arrays(lists, ["grams", "counts"]))
+    return pa.concat_arrays(parts)
+
+
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """Fit on at most about ``sample`` labelled documents, as many of each language.
+    """Fit on about ``sample`` labelled documents, as many of each language, and every label.
 
-    Only text and lang of documents outside the held-out part are used.  The
-    ``MOST_LANGUAGES`` most frequent labels are learned.  None if there is nothing
-    to learn from.
+    With many languages the sample grows to ``LEAST_SAMPLE`` documents of each.  Only text and
+    lang of documents outside the held-out part are used; texts without a letter teach
+    nothing.  None if there is nothing to learn from.
     """
-    labelled = docs.where(may_learn(F.col("doc_id")) & F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    labelled = docs.where(may_learn(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")).collect()  # one row per language
     if not counts:
         return None
-    each = sample / len(counts)
-    chosen = F.lit(False)
-    for row in counts:
-        chosen = chosen | ((F.col("lang") == row["lang"]) & sampled(F.col("doc_id"), min(1.0, each / row["count"])))
-    rows = labelled.where(chosen).select(F.substring("text", 1, 20_000).cast("binary").alias("text"), "lang").where(F.octet_length("text") > 0)
-    found = sorted((r["lang"], bytes(r["text"])) for r in rows.collect())
-    return LanguageModel.fit([t for _, t in found], [name for name, _ in found]) if found else None
+    each = max(sample / len(counts), LEAST_SAMPLE)
+    shares = docs.sparkSession.createDataFrame([(r.lang, min(1.0, each / r.texts)) for r in counts], "lang string, share double")
+    rows = labelled.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").where(sampled(F.col("doc_id"), F.col("share")))
+    vector = F.arrow_udf(_sparse_vectors, "struct<grams:array<int>,counts:array<float>>")(F.col("text").cast("binary"))
+    found = rows.select("lang", F.xxhash64("text").alias("place"), vector.alias("vector"))
+    found = found.select("lang", "place", "vector.*").toArrow().sort_by([("lang", "ascending"), ("place", "ascending")]).combine_chunks()
+    if not len(found):
+        return None
+    vectors = np.zeros((len(found), GRAMS), dtype=np.float32)
+    text = np.repeat(np.arange(len(found)), pc.list_value_length(found["grams"]).to_numpy())
+    vectors[text, pc.list_flatten(found["grams"]).to_numpy()] = pc.list_flatten(found["counts"]).to_numpy()
+    return LanguageModel.fit(vectors, found["lang"].to_pylist())
 
 
 def language_of(text: Column, model: LanguageModel | None, docs: DataFrame) -> Column:
