@@ -31,6 +31,29 @@ def test_a_text_larger_than_a_shard_is_divided_and_odd_rows_stay(spark):
     assert sharding.shard_by_bytes(docs).count() == docs.count() and sharding.shard_by_bytes(docs.limit(0)).count() == 0
 
 
+def test_a_few_large_copies_are_placed_one_by_one(spark):
+    texts = ["large" * 1000] * 3 + [f"{i:04d}" + "x" * 28 for i in range(397)]
+    loads = {r.shard: r.size for r in sharding.shard_by_bytes(documents(spark, texts), shards=4).groupBy("shard").agg(F.sum("size").alias("size")).collect()}
+    assert len(loads) == 4 and max(loads.values()) <= 1.02 * sum(loads.values()) / 4
+
+
+def test_copies_without_an_id_are_divided(spark):
+    docs = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("same").alias("text"))
+    rows = sharding.shard_by_bytes(docs, shards=4).collect()
+    counts = [sorted(r.slot for r in rows if r.shard == i) for i in range(4)]
+    assert all(len(c) < 1100 and c == list(range(len(c))) for c in counts) and len(rows) == 4000
+
+
+def test_splitters_stand_where_sorted_sizes_put_them(spark):
+    rng = np.random.default_rng(1)
+    keys, sizes = rng.integers(0, 1 << 63, 3000), rng.integers(1, 500, 3000)
+    keys[:400] = keys[0] + np.arange(400)  # close together, found only in the last rounds
+    cuts = [0.1 * sizes.sum(), 0.5 * sizes.sum(), 0.9 * sizes.sum()]
+    table = spark.createDataFrame([(int(k), int(s)) for k, s in zip(keys, sizes)], "key long, size long")
+    for cut, splitter in zip(cuts, sharding.find_splitters(table, cuts, slack=500.0)):
+        assert abs(sizes[keys < splitter].sum() - cut) <= 500
+
+
 def test_archives_give_pages_back_and_store_payloads_once(spark):
     html = ["<p>é</p>", None, "", "<p>é</p>", "a\r\n\r\nb", "x" * 3_000_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://made.up/a b\n{i}" if i else None, h, "x") for i, h in enumerate(html)], "page_id long, url string, html string, path string")
@@ -69,3 +92,18 @@ def test_neighbours_reach_the_recall_with_exact_scores(spark):
         assert sorted(got) == list(range(1, 11)) and all(abs(scores[i] - s) < 1e-9 for i, s in got.values())
     assert hits / (10 * len(found)) >= 0.9
     assert nearest.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_queries_with_few_candidates_get_all_of_them(spark):
+    rng = np.random.default_rng(4)
+    vectors = [(i, rng.normal(size=24).tolist()) for i in range(15)] + [(20 + i, rng.normal(size=6).tolist()) for i in range(3)]
+    vectors += [vectors[3], (40, [1.0, 2.0])]  # a repeated row, and a vector without any other of its length
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest.nearest(table, F.col("vec_id") % 5 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    by_id = dict(vectors)
+    for query in (0, 5, 10, 20):
+        others = [i for i, v in by_id.items() if i != query and len(v) == len(by_id[query])]
+        assert found.pop(query) == sorted(others, key=lambda i: -np.dot(by_id[i], by_id[query]))
+    assert not found

@@ -9,7 +9,8 @@ every table, and the vectors found there are ranked by their exact inner product
 
 How many buckets a query opens is measured, not guessed: for a bounded sample of
 queries the true neighbours are searched among all vectors, and the queries open as
-many buckets as those needed to reach the wanted recall.
+many buckets as those needed to reach the wanted recall.  Queries whose buckets hold
+fewer than k vectors are compared with all vectors.
 
 Equal vectors are filed once, with as many of their smallest ids as can appear in a
 result.  Buckets and their queries are cut into blocks of bounded size, so that a
@@ -162,14 +163,35 @@ def needed_probes(classes: DataFrame, queries: DataFrame, longest: float, k: int
     return int(np.quantile(first, recall, method="higher")) if first else 1
 
 
+def _compare(filed: DataFrame, asking: DataFrame, k: int) -> DataFrame:
+    """The k best of ``filed`` (id, ids, vector, bucket) for each of ``asking`` among those that share a bucket.
+
+    Buckets are cut into blocks of bounded size on both sides, which separate tasks compare.
+    """
+    key = ["bucket", "size"]
+    filed = filed.select("id", "ids", "vector", F.explode("bucket").alias("bucket"), F.size("vector").alias("size"))
+    asking = asking.select("id", F.lit(None).cast("array<long>").alias("ids"), "vector", F.explode("bucket").alias("bucket"), F.size("vector").alias("size"))
+    blocks = filed.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("rows")).join(
+        asking.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / _BLOCK_QUERIES).cast("int").alias("columns")), key
+    )
+    blocks = F.broadcast(blocks)  # one row per bucket; their number is fixed by the tables and the vectors' length
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.join(blocks, key).withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    rows = dealt(filed, "rows", "columns").unionByName(dealt(asking, "columns", "rows"))
+    found = rows.groupBy("bucket", "size", "rows", "columns").applyInArrow(_search(k), "query_id long, ids array<long>, scores array<double>")
+    return _top(found, k)
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = RECALL) -> DataFrame:
     """The k rows with the largest inner product for each query: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and embedding; ``is_query`` is a condition on its rows.  Rows
     without an id or whose vector is NULL, zero, or has a NULL or non-finite component take no
     part, and vectors are compared with others of their length only.  Ties go to the
-    smaller vec_id.  A query with fewer than k candidates gets all of them that its
-    buckets hold.
+    smaller vec_id.  A query with fewer than k candidates gets all of them.
     """
     scratch = Scratch(vectors.sparkSession, "nearest")
     sound = F.expr("vec_id is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
@@ -182,20 +204,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = RECALL) -
     classes = scratch.store(_buckets(distinct, longest, 1, query=False), "classes")
     probes = needed_probes(classes, queries, longest, k, recall)
 
-    filed = classes.select(F.col("ids")[0].alias("id"), "ids", "vector", F.explode("bucket").alias("bucket"))
-    asking = _buckets(queries, longest, probes, query=True)
-    asking = scratch.store(asking.select("id", F.lit(None).cast("array<long>").alias("ids"), "vector", F.explode("bucket").alias("bucket")), "probes")
-    key = ["bucket", "size"]
-    filed, asking = (side.withColumn("size", F.size("vector")) for side in (filed, asking))
-    blocks = filed.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("rows")).join(
-        asking.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / _BLOCK_QUERIES).cast("int").alias("columns")), key
-    )
-    blocks = F.broadcast(blocks)  # one row per bucket; their number is fixed by the tables and the vectors' length
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.join(blocks, key).withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-
-    rows = dealt(filed, "rows", "columns").unionByName(dealt(asking, "columns", "rows"))
-    found = rows.groupBy("bucket", "size", "rows", "columns").applyInArrow(_search(k), "query_id long, ids array<long>, scores array<double>")
-    return _top(found, k)
+    filed = classes.select(F.col("ids")[0].alias("id"), "ids", "vector", "bucket")
+    found = scratch.store(_compare(filed, scratch.store(_buckets(queries, longest, probes, query=True), "probes"), k), "found")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = scratch.store(queries.join(full, "id", "left_anti"), "short")
+    if short.isEmpty():
+        return found
+    everything = F.array(F.lit(-1))
+    rest = _compare(filed.withColumn("bucket", everything), short.withColumn("bucket", everything), k)
+    return found.join(short.select(F.col("id").alias("query_id")).distinct(), "query_id", "left_anti").unionByName(rest)
