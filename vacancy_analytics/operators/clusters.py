@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vacancy_analytics.config import UNKNOWN
 from vacancy_analytics.functions import clean, company_key, parse_posting_time, utc_wall_clock
 from vacancy_analytics.operators.components import connected_components
+from vacancy_analytics.operators.level_join import level_left_join
 from vacancy_analytics.operators.reports import POSTING_TIME_SQL
 from vacancy_analytics.sources.scratch import Scratch
 
@@ -52,6 +53,7 @@ def repost_clusters(raw: DataFrame) -> DataFrame:
     """One row per stored row in a cluster of two or more: job_id, cluster_id, cluster_size."""
     labels = cluster_labels(raw)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    sizes = Scratch(raw.sparkSession, "repost-sizes").store(sizes, "sizes")  # so that Spark can divide a large cluster
     return labels.join(sizes, "label").select(
         "job_id", F.col("label").alias("cluster_id"), "cluster_size"
     )
@@ -68,8 +70,8 @@ def repost_lag(raw: DataFrame, clusters: DataFrame) -> DataFrame:
     first row's, NULL equal to NULL.
 
     The first row per cluster is a ``min_by`` aggregate (combined map-side);
-    it is joined back to the members on cluster_id, one row per cluster on
-    that side, so AQE can split a hot cluster's member partition.
+    it is joined back to the members on cluster_id, with the members of a large
+    cluster dealt over several tasks.
     """
     posted = F.unix_micros(parse_posting_time(F.col("created")))
     rows = clusters.join(
@@ -79,7 +81,7 @@ def repost_lag(raw: DataFrame, clusters: DataFrame) -> DataFrame:
     firsts = rows.groupBy("cluster_id").agg(
         F.min_by(F.struct("job_id", "posted_us", "salary_min", "salary_max"), order).alias("f")
     )
-    reposts = rows.join(firsts, "cluster_id").where(F.col("job_id") != F.col("f.job_id"))
+    reposts = level_left_join(rows, firsts, "cluster_id", "job_id").where(F.col("job_id") != F.col("f.job_id"))
     lag = F.floor((F.col("posted_us") - F.col("f.posted_us")) / F.lit(_MICROS_PER_DAY))
     changed = ~(
         F.col("salary_min").eqNullSafe(F.col("f.salary_min")) & F.col("salary_max").eqNullSafe(F.col("f.salary_max"))

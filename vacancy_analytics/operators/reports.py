@@ -23,6 +23,7 @@ from vacancy_analytics.functions import (
     requested_category,
     salary_mid,
 )
+from vacancy_analytics.operators.level_join import level_left_join
 from vacancy_analytics.operators.marts import classify_categories, disclosure_counts
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -622,7 +623,8 @@ def star_join(w) -> DataFrame:
     """Facts with their category class, employer, place and calendar attributes.
 
     Joins are left joins on the dimension keys; Spark picks broadcast or
-    shuffle joins from the dimensions' sizes at run time.
+    shuffle joins from the dimensions' sizes at run time.  An employer or a place
+    on a large part of all facts is divided over many tasks.
     """
     fct = w.fct_postings.select(
         "job_id", "category_key", "company_key", "location_key", "posted_date_key", "salary_mid", "is_salary_disclosed"
@@ -630,11 +632,9 @@ def star_join(w) -> DataFrame:
     classed = classify_categories(fct, "category_key", w.search_categories)
     loc = w.dim_location.select("location_key", "location_path", "country_code")
     cal = w.dim_date.select("date_key", "full_date", "day_name")
-    joined = (
-        classed.join(w.dim_company, "company_key", "left")
-        .join(loc, "location_key", "left")
-        .join(cal, F.col("posted_date_key") == F.col("date_key"), "left")
-    )
+    joined = level_left_join(classed, w.dim_company, "company_key", "job_id", counted=fct)
+    joined = level_left_join(joined, loc, "location_key", "job_id", counted=fct)
+    joined = joined.join(cal, F.col("posted_date_key") == F.col("date_key"), "left")
     return joined.select(
         "job_id", "category_key", "tag_type", "company_key", "company_name", "location_key", "location_path",
         "country_code", "posted_date_key", "full_date", "day_name", "salary_mid", "is_salary_disclosed",
