@@ -75,3 +75,17 @@ def test_stored_rows_stay_in_their_buckets_during_a_load(spark, landed, raw_path
             if "SortMergeJoin" in node:
                 break
     assert "LeftAnti" in above[-1] and not any("Exchange" in node for node in above)
+
+
+def test_a_load_reads_every_body_once(spark, landed, raw_path):
+    pages, *lists = landed
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(body):
+        read.add(1)
+        return body
+
+    counted = pages.withColumn("body", F.udf(seen, "string").asNondeterministic()("body"))
+    load_pages(spark, counted, *lists, raw_path, "load-1")
+    assert read.value == pages.count()
+    assert _rows(read_raw_postings(spark, raw_path)) == _rows(PageLoad(pages, *lists).winners)

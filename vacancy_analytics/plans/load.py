@@ -90,9 +90,12 @@ def load_pages(
     buckets: int = RAW_BUCKETS,
 ) -> LoadOutcome:
     """Run one load of landed pages into the raw table at ``raw_path``, or run it again."""
-    load = PageLoad(pages, search_countries, search_categories, page_size, max_pages)
-    load.errors().write.mode("overwrite").parquet(_errors_path(raw_path, load_id))
-    return store_load(new_postings(load, raw_path, load_id, buckets), raw_path, load_id, buckets)
+    load = PageLoad(pages, search_countries, search_categories, page_size, max_pages, keep=True)
+    try:
+        load.errors().write.mode("overwrite").parquet(_errors_path(raw_path, load_id))
+        return store_load(new_postings(load, raw_path, load_id, buckets), raw_path, load_id, buckets)
+    finally:
+        load.decoded.unpersist()
 
 
 def _errors_path(raw_path: str, load_id: str) -> str:
