@@ -24,6 +24,8 @@ from vacancy_analytics.plans.load import load_pages
 from vacancy_analytics.schemas import PULL_KEY, SEARCH_PAGES
 from vacancy_analytics.sources import files
 
+_FILES_PER_RUN = 4
+
 
 def stream_name(spark: SparkSession, checkpoint_dir: str) -> str:
     """The name of the stream with this checkpoint; a stream with a new checkpoint gets a new one."""
@@ -45,7 +47,9 @@ def _load_batch(
 ) -> None:
     spark = batch.sparkSession
     folder = f"{landing_dir.rstrip('/')}/stream={stream}/batch={batch_id}"
-    batch.write.mode("overwrite").partitionBy("run_id").parquet(folder)
+    # a run's pages go through a few tasks, so that it gets a few files and not one from every task
+    share = F.pmod(F.xxhash64("country", "category"), F.lit(_FILES_PER_RUN))
+    batch.repartition("run_id", share).write.mode("overwrite").partitionBy("run_id").parquet(folder)
     landed = spark.read.schema(SEARCH_PAGES).parquet(landing_dir).select(*SEARCH_PAGES.names)
     runs = [r[0] for r in batch.select("run_id").distinct().collect()]  # the few runs that landed pages just now
     in_runs = F.col("run_id").isin([r for r in runs if r is not None])
