@@ -72,3 +72,14 @@ def test_factors_match_a_search_of_all_pairs(text):
         for i, n in zip(order.tolist(), factors.tolist()):
             others = range(i + 1, len(text)) if later else range(i)
             assert n == max((common(i, j) for j in others), default=0)
+
+
+def test_first_copies_are_found_without_a_second_search():
+    draw = random.Random(3)
+    text = np.frombuffer(bytes(draw.choices(b"ab", k=3000)) + bytes(draw.choices(b"abc", k=500)), dtype=np.uint8)
+    array, match = repeats.SuffixArray(text, 12), 12
+    places = np.arange(len(text) - match + 1)
+    order, factors = repeats.longest_previous_factors(array, places)
+    _, later = repeats.longest_previous_factors(array, places, later=True)
+    expected = order[(later >= match) & (factors < match)]
+    assert len(expected) and set(repeats._first_copies(array, order, factors, match).tolist()) == set(expected.tolist())
