@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -83,3 +84,23 @@ def test_first_copies_are_found_without_a_second_search():
     _, later = repeats.longest_previous_factors(array, places, later=True)
     expected = order[(later >= match) & (factors < match)]
     assert len(expected) and set(repeats._first_copies(array, order, factors, match).tolist()) == set(expected.tolist())
+
+
+def test_runs_with_equal_surroundings_stand_in_the_suffix_array_once(monkeypatch):
+    sizes = []
+
+    class Measured(repeats.SuffixArray):
+        def __init__(self, text, reach):
+            sizes.append(len(text))
+            super().__init__(text, reach)
+
+    monkeypatch.setattr(repeats, "SuffixArray", Measured)
+    around = [b"abcdefgh"] * 50 + [b"bcdefghi"]
+    windows = pa.table({
+        "text_id": [bytes([i]) for i in range(51)], "place": range(51), "parts": [1] * 51, "first": range(51), "around": around,
+    })
+    for keep_first in (False, True):
+        found = repeats._copied_windows(windows, 6, keep_first)
+        spans = {r["place"]: (r["start"] - r["place"], r["end"] - r["place"]) for r in found.to_pylist()}
+        assert spans == {i: (0, 8) for i in range(keep_first, 50)} | {50: (0, 7)}
+    assert sizes == [16, 16]
